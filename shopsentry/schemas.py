@@ -36,8 +36,9 @@ LOCATION_LABEL = "location_change"
 # Key prefix of the live counters, followed by the event type.
 COUNTER_PREFIX = "realtime:count:"
 
-# Event types shown as live traffic figures; their sum is the total traffic.
-TRAFFIC_TYPES = ("login", "pay", "view_product", "get_coupon")
+# Event types shown as live traffic figures, in display order; their sum is
+# the total traffic (add_cart and submit_order are not part of it).
+TRAFFIC_TYPES = ("view_product", "login", "get_coupon", "pay")
 
 # Clock text shown when there is no detection time at all.
 NO_CLOCK = "--:--:--"
