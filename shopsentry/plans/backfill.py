@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shopsentry.operators.burst import burst_alerts
-from shopsentry.operators.clean import clean_events
+from shopsentry.operators.clean import buckets_for, clean_events
 from shopsentry.operators.location import location_alerts
 from shopsentry.operators.profile import user_profile
 from shopsentry.plans.daily import Warehouse
@@ -21,15 +21,27 @@ from shopsentry.schemas import ALERT_SCHEMA, LOG_SCHEMA, PROFILE_SCHEMA
 from shopsentry.sources.layers import read_layer, write_days
 
 
-def clean_backfill(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Clean all days of ``raw`` into the clean layer; returns the layer."""
-    write_days(clean_events(raw), warehouse.clean)
+def clean_backfill(
+    spark: SparkSession,
+    raw: DataFrame,
+    warehouse: Warehouse,
+    target_file_bytes: int = 256 << 20,
+) -> DataFrame:
+    """Clean all days of ``raw`` into the clean layer; returns the layer.
+
+    The dedup shuffle is laid out day-major (see ``dedup_events``), with the
+    number of buckets per day sized from the input so files come out near
+    ``target_file_bytes``; the day count is one scan of the ``dt`` column.
+    """
+    days = raw.select("dt").distinct().count()
+    buckets = buckets_for(raw, days, target_file_bytes)
+    write_days(clean_events(raw, buckets_per_day=buckets), warehouse.clean)
     return read_layer(spark, warehouse.clean, LOG_SCHEMA)
 
 
 def profile_backfill(spark: SparkSession, clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Profiles of all days of ``clean`` into the profile layer."""
-    write_days(user_profile(clean), warehouse.profile)
+    write_days(user_profile(clean), warehouse.profile, rebalance=True)
     return read_layer(spark, warehouse.profile, PROFILE_SCHEMA)
 
 
@@ -40,7 +52,7 @@ def burst_backfill(
     check_time: datetime | Column | None = None,
 ) -> DataFrame:
     """Burst alerts of all days of ``clean`` into the blacklist layer."""
-    write_days(burst_alerts(clean, check_time=check_time), warehouse.blacklist)
+    write_days(burst_alerts(clean, check_time=check_time), warehouse.blacklist, rebalance=True)
     return read_layer(spark, warehouse.blacklist, ALERT_SCHEMA)
 
 

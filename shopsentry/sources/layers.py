@@ -25,8 +25,16 @@ def write_day(df: DataFrame, root: str, dt: str) -> None:
     rows.write.mode("overwrite").parquet(f"{root}/dt={dt}")
 
 
-def write_days(df: DataFrame, root: str) -> None:
-    """Write ``df`` partitioned by ``dt``, replacing only the days it holds."""
+def write_days(df: DataFrame, root: str, rebalance: bool = False) -> None:
+    """Write ``df`` partitioned by ``dt``, replacing only the days it holds.
+
+    ``rebalance`` first regroups rows by day, letting adaptive execution
+    split large days and merge small ones, so each day is written as a few
+    files of the advisory size instead of one per task. Use it for outputs
+    that are small next to their input (profiles, alerts).
+    """
+    if rebalance:
+        df = df.hint("rebalance", "dt")
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
