@@ -120,7 +120,8 @@ def test_cleaning_is_idempotent_and_keeps_values(spark):
 
 
 def planted_rows():
-    """Two planted accounts of the generator, repeated three times."""
+    """Two abusive accounts made up for the test (addresses included), each
+    batch repeated three times as a collector resending would."""
     geo = [
         ("u_hacker_geo_001", f"{DAY} 10:00:00", "login", "110.242.68.3", "device_hacker_1", "", DAY),
         ("u_hacker_geo_001", f"{DAY} 10:05:00", "pay", "113.108.81.6", "device_hacker_1", "goods_888", DAY),

@@ -110,8 +110,8 @@ def test_empty_day_reports_zeros(spark, tmp_root):
     )
 
 
-def served_fixture(spark):
-    """Served rows built for the test: 40 burst alerts and 20 location alerts."""
+def served_sample(spark):
+    """Served rows made up for the test: 40 burst alerts and 20 location alerts."""
     rows = [(f"u_{i:02d}", "高频刷单", "2026-01-05 01:00:00", "2026-01-04") for i in range(40)]
     rows += [(f"u_{i:02d}", "location_change", "2026-01-04 02:00:00", "2026-01-03") for i in range(20)]
     return spark.createDataFrame(rows, SERVED_SCHEMA)
@@ -119,7 +119,7 @@ def served_fixture(spark):
 
 def test_export_appends_and_skip_existing_appends_once(spark, tmp_root):
     served = ServedTable(path=f"{tmp_root}/served")
-    alerts = served_fixture(spark).select(
+    alerts = served_sample(spark).select(
         "user_id", "risk_type", F.to_timestamp("check_time").alias("check_time"), "dt"
     )
     export_alerts(alerts, served)
@@ -145,8 +145,8 @@ def test_export_text_of_detection_time(spark, tmp_root):
 
 def test_failed_export_raises_and_leaves_table(spark, tmp_root):
     served = ServedTable(path=f"{tmp_root}/served")
-    append_served(served_fixture(spark), served)
-    boom = served_fixture(spark).select(
+    append_served(served_sample(spark), served)
+    boom = served_sample(spark).select(
         "user_id", "risk_type", F.raise_error(F.lit("export failed")).cast("timestamp").alias("check_time"), "dt"
     )
     with pytest.raises(Exception):

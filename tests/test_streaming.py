@@ -23,7 +23,8 @@ def msg(etype):
     return ('{"user_id": "u_1", "event_type": "%s", "event_time": "2026-01-04 12:00:00"}' % etype).encode()
 
 
-# One list of message values per micro-batch; one line is deliberately broken.
+# Message values made up for the test, one list per micro-batch; one line is
+# deliberately broken.
 BATCHES = [
     [msg("login")] * 3 + [msg("pay")],
     [msg("login")] * 2 + [msg("add_cart"), b'{"user_id": "u_1", "event_ty', msg("")],
