@@ -158,3 +158,21 @@ def test_rules_use_no_python_and_no_user_sort(spark, data_root):
     clean = clean_events(spark.read.schema(LOG_SCHEMA).parquet(f"{data_root}/sf0.001/risk_log.parquet"))
     plan = burst_alerts(clean)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Window" not in plan
+
+
+def test_day_filter_reaches_the_log_scan(spark, data_root):
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{data_root}/sf0.001/risk_log.parquet")
+    day = clean_events(log.where(F.col("dt") == "2026-01-05"))
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(dt,2026-01-05)" in plan and "IsNotNull(user_id)" in plan
+
+
+def test_day_major_layout_keeps_rows_and_bounds_files(spark, data_root, tmp_root):
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{data_root}/sf0.01/risk_log.parquet")
+    plain = sorted(clean_events(log).collect(), key=repr)
+    laid_out = clean_events(log, buckets_per_day=3)
+    assert sorted(laid_out.collect(), key=repr) == plain
+    write_days(laid_out, f"{tmp_root}/clean")
+    days = {r.dt for r in plain}
+    files = [f for _, _, fs in os.walk(f"{tmp_root}/clean") for f in fs if f.endswith(".parquet")]
+    assert len(files) <= 3 * len(days)
