@@ -82,9 +82,15 @@ def clean_events(raw: DataFrame, buckets_per_day: int | None = None) -> DataFram
 
 def buckets_for(df: DataFrame, days: int, target_file_bytes: int = 256 << 20) -> int:
     """Buckets per day so that each written file holds about
-    ``target_file_bytes`` of the input, from the plan's size estimate."""
+    ``target_file_bytes`` of the input, from the plan's size estimate.
+
+    Without column statistics a filter's estimate is its whole input, so the
+    result is capped at the shuffle partition count: a day is then never
+    written as more files than one per reducer.
+    """
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(1, -(-size // (max(days, 1) * target_file_bytes)))
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-size // (max(days, 1) * target_file_bytes))))
 
 
 # DuckDB reference of the clean log over view ``risk_log``, all days.
