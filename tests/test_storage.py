@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from helpers import event, log_df
 from shopsentry.operators.burst import burst_alerts
 from shopsentry.operators.clean import clean_events
+from shopsentry.operators.dashboard import alert_summary, dashboard_row, latest_alerts, risk_distribution
 from shopsentry.plans.daily import Warehouse, run_daily, run_daily_from_landing
 from shopsentry.schemas import LOG_SCHEMA, SERVED_SCHEMA
+from shopsentry.sources.counters import COUNTER_SCHEMA
 from shopsentry.sources.layers import read_layer, write_day, write_days
 from shopsentry.sources.raw import attach_day, define_raw_table, read_landed, read_raw
 from shopsentry.sources.served import ServedTable, append_served, export_alerts, read_served
@@ -176,3 +178,22 @@ def test_day_major_layout_keeps_rows_and_bounds_files(spark, data_root, tmp_root
     days = {r.dt for r in plain}
     files = [f for _, _, fs in os.walk(f"{tmp_root}/clean") for f in fs if f.endswith(".parquet")]
     assert len(files) <= 3 * len(days)
+
+
+def test_dashboard_figures_on_empty_sources(spark):
+    empty_served = spark.createDataFrame([], SERVED_SCHEMA)
+    empty_counters = spark.createDataFrame([], COUNTER_SCHEMA)
+    (summary,) = alert_summary(latest_alerts(empty_served)).collect()
+    assert (summary.black_count, summary.last_check_clock) == (0, "--:--:--")
+    (row,) = dashboard_row(empty_counters, empty_served).collect()
+    assert row.asDict() == {"total_traffic": 0, "view_product": 0, "login": 0, "get_coupon": 0, "pay": 0,
+                            "black_count": 0, "last_check_clock": "--:--:--"}
+    shown = latest_alerts(served_sample(spark))
+    assert [r.rank for r in shown.collect()] == list(range(1, 51))
+    (figures,) = alert_summary(shown).collect()
+    assert (figures.black_count, figures.last_check_clock) == (50, "01:00:00")
+    assert [(r.risk_type, r["count"]) for r in risk_distribution(shown).orderBy("position").collect()] == [
+        ("高频刷单", 40), ("location_change", 10)
+    ]
+    (full,) = alert_summary(latest_alerts(served_sample(spark), limit=None)).collect()
+    assert full.black_count == 60

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopsentry.operators.dashboard import traffic_kpis
+from shopsentry.plans.daily import Warehouse
+from shopsentry.plans.stream_blacklist import stream_to_blacklist
+from shopsentry.schemas import LOG_SCHEMA
 from shopsentry.sources.counters import read_counters, read_latest, write_batch
+from shopsentry.sources.layers import read_layer
 from shopsentry.sources.messages import file_records, read_records
 from shopsentry.streaming.landing import land_records, read_landed_lines
 from shopsentry.streaming.monitor import decode_events, monitor, store_type_counts
@@ -134,3 +138,38 @@ def test_stream_rates_equal_batch_rates(spark, tmp_root, data_root):
     )
     assert got == expected
     assert sum(r[2] for r in got) == read_records(spark, path).count()
+
+
+def burst_msg(i, when="2026-01-04 12:00:00"):
+    return ('{"user_id": "bot", "event_type": "get_coupon", "event_time": "%s", "item_id": "c%d"}' % (when, i)).encode()
+
+
+def test_stream_to_blacklist_judges_each_arrival_day(spark, tmp_root):
+    # Made-up bot records: five in one second arriving on 2026-01-04, then a
+    # split burst whose records arrive on both sides of midnight.
+    src = f"{tmp_root}/src"
+    os.makedirs(src)
+    rows = [(burst_msg(i), datetime(2026, 1, 4, 12, 0, 1, tzinfo=timezone.utc)) for i in range(5)]
+    late = "2026-01-04 23:59:59"
+    rows += [(burst_msg(10 + i, late), datetime(2026, 1, 4, 23, 59, 59, tzinfo=timezone.utc)) for i in range(3)]
+    rows += [(burst_msg(20 + i, late), datetime(2026, 1, 5, 0, 0, 1, tzinfo=timezone.utc)) for i in range(2)]
+    rows += [(burst_msg(0), datetime(2026, 1, 4, 12, 0, 2, tzinfo=timezone.utc))]
+    table = pa.table(
+        {
+            "key": pa.array([b"bot"] * len(rows), pa.binary()),
+            "value": pa.array([r[0] for r in rows], pa.binary()),
+            "topic": ["shop_events"] * len(rows),
+            "partition": pa.array([0] * len(rows), pa.int32()),
+            "offset": pa.array(range(len(rows)), pa.int64()),
+            "timestamp": pa.array([r[1] for r in rows], pa.timestamp("us", tz="UTC")),
+            "timestampType": pa.array([0] * len(rows), pa.int32()),
+        }
+    )
+    pq.write_table(table, f"{src}/records-0000.parquet")
+    check = datetime(2026, 1, 6, tzinfo=timezone.utc)
+    wh = Warehouse(f"{tmp_root}/wh")
+    alerts = stream_to_blacklist(spark, file_records(spark, src), f"{tmp_root}/landing",
+                                 f"{tmp_root}/ck", wh, check).collect()
+    assert [(r.dt, r.user_id) for r in alerts] == [("2026-01-04", "bot")]
+    per_day = {r.dt: r["count"] for r in read_layer(spark, wh.clean, LOG_SCHEMA).groupBy("dt").count().collect()}
+    assert per_day == {"2026-01-04": 8, "2026-01-05": 2}
