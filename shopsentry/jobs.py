@@ -206,7 +206,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str, check_time=None) -> D
     log = risk_log(spark, tables_dir)
     clean = clean_events(log)
     alerts = burst_alerts(clean, check_time=_stamp(log, check_time))
-    return counts_ops.stage_counts(log, clean, user_profile(clean), alerts)
+    return counts_ops.stage_counts(log, clean, alerts)
 
 
 def daily_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

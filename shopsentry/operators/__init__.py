@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame transforms: cleaning, profiles, rules, counts and figures."""

@@ -35,26 +35,22 @@ def approx_daily_users(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
     )
 
 
-def stage_counts(
-    raw: DataFrame, clean: DataFrame, profile: DataFrame, alerts: DataFrame
-) -> DataFrame:
+def stage_counts(raw: DataFrame, clean: DataFrame, alerts: DataFrame) -> DataFrame:
     """``dt, stage, rows`` for every ``dt`` of ``raw``: raw, with_user, clean,
-    profile and alert, 0 where a stage holds nothing for the day."""
+    profile and alert, 0 where a stage holds nothing for the day.
+
+    A profile row is one user of a day's clean rows, so the clean and profile
+    counts come from the same per-user counts in one branch.
+    """
     zero = F.lit(0).cast("long")
 
     def tagged(df: DataFrame, **counts) -> DataFrame:
-        return df.groupBy("dt").agg(
-            *[counts.get(s, zero).alias(s) for s in STAGES]
-        )
+        return df.groupBy("dt").agg(*[counts.get(s, zero).alias(s) for s in STAGES])
 
+    per_user = clean.groupBy("dt", "user_id").agg(F.count(F.lit(1)).alias("_n"))
     parts = [
-        tagged(
-            raw,
-            raw=F.count(F.lit(1)),
-            with_user=F.count("user_id"),
-        ),
-        tagged(clean, clean=F.count(F.lit(1))),
-        tagged(profile, profile=F.count(F.lit(1))),
+        tagged(raw, raw=F.count(F.lit(1)), with_user=F.count("user_id")),
+        tagged(per_user, clean=F.sum("_n"), profile=F.count(F.lit(1))),
         tagged(alerts, alert=F.count(F.lit(1))),
     ]
     merged = parts[0]

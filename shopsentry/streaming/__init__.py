@@ -1,0 +1 @@
+"""Structured Streaming queries: live counters, landing by arrival day, windowed rates."""
