@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from shopsentry.schemas import DEDUP_KEYS, LOG_SCHEMA, SURVIVOR_ORDER
 
 _PICK = "__survivor"
-_BUCKET = "__bucket"
 
 
 def _nulls_last_key(columns: Sequence[str]) -> Column:
@@ -42,55 +41,27 @@ def dedup_events(
     keys: Sequence[str] = DEDUP_KEYS,
     order: Sequence[str] = SURVIVOR_ORDER,
     day: str = "dt",
-    buckets_per_day: int | None = None,
 ) -> DataFrame:
     """One row per ``(day, *keys)``: the smallest ``order`` with NULLs last.
 
     Columns outside the key and the order ride along with the survivor; the
-    output keeps the input's column order.
-
-    ``buckets_per_day`` lays the shuffle out day-major for a partitioned
-    write: rows go to ``(day, bucket)`` with ``bucket`` a hash of the keys,
-    so each reducer holds few days and a day is written as at most that many
-    files. The bucket is a function of the keys, so the grouping is the
-    same, and a hot account still spreads over all buckets of its day.
+    output keeps the input's column order. The aggregation is partial on the
+    map side, so however many copies one event has, each map task sends at
+    most one of them through the shuffle.
     """
     group = [day, *keys]
-    columns = list(df.columns)
-    rest = [c for c in columns if c not in group and c not in order]
+    rest = [c for c in df.columns if c not in group and c not in order]
     pick = _nulls_last_key([*order, *rest])
-    if buckets_per_day:
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(int(buckets_per_day)))
-        df = df.withColumn(_BUCKET, bucket).repartition(F.col(day), F.col(_BUCKET))
-        kept = df.groupBy(day, _BUCKET, *keys).agg(F.min(pick).alias(_PICK))
-    else:
-        kept = df.groupBy(*group).agg(F.min(pick).alias(_PICK))
+    kept = df.groupBy(*group).agg(F.min(pick).alias(_PICK))
     return kept.select(
-        *[F.col(c) if c in group else F.col(f"{_PICK}.{c}").alias(c) for c in columns]
+        *[F.col(c) if c in group else F.col(f"{_PICK}.{c}").alias(c) for c in df.columns]
     )
 
 
-def clean_events(raw: DataFrame, buckets_per_day: int | None = None) -> DataFrame:
-    """The clean log: users only, one row per event, values unchanged.
-
-    ``buckets_per_day`` (see :func:`dedup_events`) only changes how rows are
-    laid out for writing, never which rows come out.
-    """
+def clean_events(raw: DataFrame) -> DataFrame:
+    """The clean log: users only, one row per event, values unchanged."""
     cols = [f.name for f in LOG_SCHEMA.fields]
-    return dedup_events(drop_missing_users(raw.select(*cols)), buckets_per_day=buckets_per_day)
-
-
-def buckets_for(df: DataFrame, days: int, target_file_bytes: int = 256 << 20) -> int:
-    """Buckets per day so that each written file holds about
-    ``target_file_bytes`` of the input, from the plan's size estimate.
-
-    Without column statistics a filter's estimate is its whole input, so the
-    result is capped at the shuffle partition count: a day is then never
-    written as more files than one per reducer.
-    """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, -(-size // (max(days, 1) * target_file_bytes))))
+    return dedup_events(drop_missing_users(raw.select(*cols)))
 
 
 # DuckDB reference of the clean log over view ``risk_log``, all days.

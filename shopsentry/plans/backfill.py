@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shopsentry.operators.burst import burst_alerts
-from shopsentry.operators.clean import buckets_for, clean_events
+from shopsentry.operators.clean import clean_events
 from shopsentry.operators.location import location_alerts
 from shopsentry.operators.profile import user_profile
 from shopsentry.plans.daily import Warehouse
@@ -22,20 +22,19 @@ from shopsentry.sources.layers import read_layer, write_days
 
 
 def clean_backfill(
-    spark: SparkSession,
-    raw: DataFrame,
-    warehouse: Warehouse,
-    target_file_bytes: int = 256 << 20,
+    spark: SparkSession, raw: DataFrame, warehouse: Warehouse, rebalance: bool = False
 ) -> DataFrame:
     """Clean all days of ``raw`` into the clean layer; returns the layer.
 
-    The dedup shuffle is laid out day-major (see ``dedup_events``), with the
-    number of buckets per day sized from the input so files come out near
-    ``target_file_bytes``; the day count is one scan of the ``dt`` column.
+    The dedup shuffle is hashed on all event keys with a map-side partial
+    step, which keeps any hot key or pile of copies from landing on one
+    reducer; every reducer then writes a file for each day it holds. With
+    ``rebalance`` the clean rows are regrouped by day first (one more
+    shuffle of the clean log) so each day is written as files of the
+    advisory size, worth it for long backfills on file systems that suffer
+    from many small files.
     """
-    days = raw.select("dt").distinct().count()
-    buckets = buckets_for(raw, days, target_file_bytes)
-    write_days(clean_events(raw, buckets_per_day=buckets), warehouse.clean)
+    write_days(clean_events(raw), warehouse.clean, rebalance=rebalance)
     return read_layer(spark, warehouse.clean, LOG_SCHEMA)
 
 

@@ -11,6 +11,7 @@ from helpers import event, log_df
 from shopsentry.operators.burst import burst_alerts
 from shopsentry.operators.clean import clean_events
 from shopsentry.operators.dashboard import alert_summary, dashboard_row, latest_alerts, risk_distribution
+from shopsentry.plans.backfill import clean_backfill
 from shopsentry.plans.daily import Warehouse, run_daily, run_daily_from_landing
 from shopsentry.schemas import LOG_SCHEMA, SERVED_SCHEMA
 from shopsentry.sources.counters import COUNTER_SCHEMA
@@ -169,15 +170,14 @@ def test_day_filter_reaches_the_log_scan(spark, data_root):
     assert "EqualTo(dt,2026-01-05)" in plan and "IsNotNull(user_id)" in plan
 
 
-def test_day_major_layout_keeps_rows_and_bounds_files(spark, data_root, tmp_root):
+def test_rebalanced_backfill_keeps_rows_and_writes_few_files(spark, data_root, tmp_root):
     log = spark.read.schema(LOG_SCHEMA).parquet(f"{data_root}/sf0.01/risk_log.parquet")
     plain = sorted(clean_events(log).collect(), key=repr)
-    laid_out = clean_events(log, buckets_per_day=3)
-    assert sorted(laid_out.collect(), key=repr) == plain
-    write_days(laid_out, f"{tmp_root}/clean")
-    days = {r.dt for r in plain}
-    files = [f for _, _, fs in os.walk(f"{tmp_root}/clean") for f in fs if f.endswith(".parquet")]
-    assert len(files) <= 3 * len(days)
+    wh = Warehouse(tmp_root)
+    back = clean_backfill(spark, log, wh, rebalance=True)
+    assert sorted(back.collect(), key=repr) == plain
+    files = [f for _, _, fs in os.walk(wh.clean) for f in fs if f.endswith(".parquet")]
+    assert len(files) <= 2 * len({r.dt for r in plain})
 
 
 def test_dashboard_figures_on_empty_sources(spark):
