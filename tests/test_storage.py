@@ -15,7 +15,7 @@ from shopsentry.plans.backfill import clean_backfill
 from shopsentry.plans.daily import Warehouse, run_daily, run_daily_from_landing
 from shopsentry.schemas import LOG_SCHEMA, SERVED_SCHEMA
 from shopsentry.sources.counters import COUNTER_SCHEMA
-from shopsentry.sources.layers import read_layer, write_day, write_days
+from shopsentry.sources.layers import read_layer, register_layer, write_day, write_days
 from shopsentry.sources.raw import attach_day, define_raw_table, read_landed, read_raw
 from shopsentry.sources.served import ServedTable, append_served, export_alerts, read_served
 
@@ -197,3 +197,12 @@ def test_dashboard_figures_on_empty_sources(spark):
     ]
     (full,) = alert_summary(latest_alerts(served_sample(spark), limit=None)).collect()
     assert full.black_count == 60
+
+
+def test_registered_layer_lists_its_days(spark, tmp_root):
+    root = f"{tmp_root}/layer"
+    write_days(two_days(spark), root)
+    register_layer(spark, "test_layers.clean_log", root, LOG_SCHEMA)
+    parts = sorted(r[0] for r in spark.sql("SHOW PARTITIONS test_layers.clean_log").collect())
+    assert parts == [f"dt={D1}", f"dt={D2}"]
+    assert spark.table("test_layers.clean_log").where(F.col("dt") == D2).count() == 2

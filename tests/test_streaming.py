@@ -173,3 +173,48 @@ def test_stream_to_blacklist_judges_each_arrival_day(spark, tmp_root):
     assert [(r.dt, r.user_id) for r in alerts] == [("2026-01-04", "bot")]
     per_day = {r.dt: r["count"] for r in read_layer(spark, wh.clean, LOG_SCHEMA).groupBy("dt").count().collect()}
     assert per_day == {"2026-01-04": 8, "2026-01-05": 2}
+
+
+def test_monitor_publishes_totals_to_a_client(spark, tmp_root):
+    class FileCounterClient:
+        """A made-up key-value client for the test: each SET is appended to
+        a file, one file per task. Defined here so it ships by value."""
+
+        def __init__(self, folder):
+            import uuid
+
+            self.path = f"{folder}/{uuid.uuid4().hex}.txt"
+
+        def set(self, key, value):
+            with open(self.path, "a", encoding="utf-8") as fh:
+                fh.write(f"{key}\t{value}\n")
+
+    src, sets = f"{tmp_root}/src", f"{tmp_root}/sets"
+    os.makedirs(sets)
+    write_batches(src, BATCHES)
+    folder = sets
+    monitor(file_records(spark, src, max_files_per_trigger=1), f"{tmp_root}/store", f"{tmp_root}/ck",
+            AVAILABLE_NOW, client_factory=lambda: FileCounterClient(folder)).awaitTermination()
+    final = {}
+    for name in sorted(os.listdir(sets), key=lambda n: os.path.getmtime(f"{sets}/{n}")):
+        for line in open(f"{sets}/{name}", encoding="utf-8"):
+            key, value = line.rstrip("\n").split("\t")
+            final[key] = int(value)
+    assert final == {"realtime:count:login": 6, "realtime:count:pay": 1, "realtime:count:add_cart": 1}
+
+
+def test_record_stream_resumes_without_loss_or_repeats(spark, tmp_root):
+    src, out, ck = f"{tmp_root}/src", f"{tmp_root}/records", f"{tmp_root}/ck"
+    offset = write_batches(src, BATCHES[:2])
+
+    def run():
+        query = (file_records(spark, src, 1).writeStream.format("parquet")
+                 .option("checkpointLocation", ck).trigger(**AVAILABLE_NOW).start(out))
+        query.awaitTermination()
+
+    run()
+    write_batches(src, BATCHES[2:], first=2, offset=offset)
+    run()
+    run()
+    got = read_records(spark, out).select("partition", "offset").collect()
+    assert sorted(r.offset for r in got) == list(range(sum(len(b) for b in BATCHES)))
