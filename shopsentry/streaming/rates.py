@@ -2,10 +2,12 @@
 
 A stateful aggregation on ``(window_start, event_type)`` in update mode: each
 micro-batch emits the new totals of the windows it touched, and the store
-keeps the newest total per window. There is deliberately no watermark,
-because every record must count however late it arrives; the state
-therefore holds one row per window and type, which grows with elapsed time
-(1,440 windows a day) and not with the volume of records.
+keeps the newest total per window. By default there is no watermark, so
+every record counts however late it arrives; the state then holds one row
+per window and type, which grows with elapsed time (1,440 windows a day)
+and not with the volume of records. A ``watermark`` on the record timestamp
+bounds the state instead, at the price of ignoring records that arrive
+later than that behind the newest one seen.
 """
 
 from __future__ import annotations
@@ -28,9 +30,21 @@ RATE_SCHEMA = T.StructType(
 )
 
 
-def windowed_counts(records: DataFrame, window_seconds: int = 60) -> DataFrame:
-    """Running ``window_start, event_type, events`` by record timestamp."""
+def windowed_counts(records: DataFrame, window_seconds: int = 60,
+                    watermark: str | None = None) -> DataFrame:
+    """Running ``window_start, event_type, events`` by record timestamp.
+
+    ``watermark`` (such as ``"10 minutes"``) lets Spark drop the state of
+    windows that far behind the newest timestamp seen.
+    """
     events = decode_events(records, keep=("timestamp",))
+    if watermark:
+        events = events.withWatermark("timestamp", watermark)
+        grouped = events.groupBy(
+            F.window("timestamp", f"{window_seconds} seconds").alias("_w"), "event_type"
+        )
+        counted = grouped.agg(F.count(F.lit(1)).alias("events"))
+        return counted.select(F.col("_w.start").alias("window_start"), "event_type", "events")
     start = window_start(F.unix_seconds("timestamp"), window_seconds)
     return events.groupBy(start.alias("window_start"), "event_type").agg(
         F.count(F.lit(1)).alias("events")
@@ -38,9 +52,9 @@ def windowed_counts(records: DataFrame, window_seconds: int = 60) -> DataFrame:
 
 
 def store_event_rates(records: DataFrame, target: str, checkpoint: str, window_seconds: int = 60,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, watermark: str | None = None) -> StreamingQuery:
     """Keep updated window counts in a store at ``target``."""
-    counts = windowed_counts(records, window_seconds)
+    counts = windowed_counts(records, window_seconds, watermark)
     return start_stream(counts, lambda batch, batch_id: write_batch(batch, batch_id, target),
                         checkpoint, trigger)
 

@@ -4,6 +4,7 @@ import os
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -218,3 +219,26 @@ def test_record_stream_resumes_without_loss_or_repeats(spark, tmp_root):
     run()
     got = read_records(spark, out).select("partition", "offset").collect()
     assert sorted(r.offset for r in got) == list(range(sum(len(b) for b in BATCHES)))
+
+
+def test_watermarked_rates_match_while_nothing_is_late(spark, tmp_root):
+    src = f"{tmp_root}/src"
+    write_batches(src, BATCHES)
+    store_event_rates(file_records(spark, src, 1), f"{tmp_root}/rates", f"{tmp_root}/ck",
+                      trigger=AVAILABLE_NOW, watermark="1 hour").awaitTermination()
+    got = {(r.window_start, r.event_type): r.events for r in read_event_rates(spark, f"{tmp_root}/rates").collect()}
+    assert sum(got.values()) == sum(len(b) for b in BATCHES)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_monitor_equals_batch_counts(spark, tmp_root, data_root, scale):
+    path = f"{data_root}/{scale}/risk_messages.parquet"
+    monitor(file_records(spark, path), f"{tmp_root}/store", f"{tmp_root}/ck", AVAILABLE_NOW).awaitTermination()
+    got = dict(read_counters(spark, f"{tmp_root}/store").collect())
+    events = decode_events(read_records(spark, path))
+    expected = {
+        f"realtime:count:{r.event_type}": r["count"]
+        for r in events.groupBy("event_type").count().collect()
+        if r.event_type not in (None, "")
+    }
+    assert got == expected
