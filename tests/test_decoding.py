@@ -41,7 +41,7 @@ def same(got, expected):
     return all(e is ANY or g == e for g, e in zip(got, expected))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_message_decode_matches_python(spark, data_root, scale):
     records = read_records(spark, f"{data_root}/{scale}/risk_messages.parquet")
     raw = {(r.partition, r.offset): r.value for r in records.select("partition", "offset", "value").collect()}
@@ -71,7 +71,7 @@ def expected_rows(line):
     return [[field(obj.get(f)) for f in EVENT_FIELDS]]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_landed_lines_parse_like_python(spark, data_root, scale, tmp_root):
     lines = spark.read.parquet(f"{data_root}/{scale}/log_lines.parquet").collect()
     files = {}
