@@ -119,7 +119,7 @@ def test_cleaning_is_idempotent_and_keeps_values(spark):
     assert once.where(F.col("user_id") == " u_sp\t").where(F.col("ip_address") == "").count() == 1
 
 
-def planted_rows():
+def abuser_rows():
     """Two abusive accounts made up for the test (addresses included), each
     batch repeated three times as a collector resending would."""
     geo = [
@@ -134,8 +134,8 @@ def planted_rows():
     return (geo + speed) * 3
 
 
-def test_planted_users(spark):
-    clean = clean_events(log_df(spark, planted_rows()))
+def test_two_abusive_accounts(spark):
+    clean = clean_events(log_df(spark, abuser_rows()))
     assert clean.count() == 12
     prof = {r.user_id: r for r in user_profile(clean).collect()}
     geo, speed = prof["u_hacker_geo_001"], prof["u_hacker_speed_002"]
