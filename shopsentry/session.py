@@ -14,12 +14,14 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 # Settings a job session should carry: adaptive execution (partition
-# coalescing and skew splitting), UTC, and the RocksDB state store for
-# streaming aggregations whose state can outgrow executor memory.
+# coalescing and skew splitting, about 256 MB per reducer so layer files come
+# out near that size), UTC, and the RocksDB state store for streaming
+# aggregations whose state can outgrow executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsentry.functions.decode import counter_key, parse_object, utf8_text
 from shopsentry.schemas import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
+from shopsentry.session import path_exists
 from shopsentry.sources.counters import publish_to_client, write_batch
 
 
@@ -42,9 +43,30 @@ def count_by_type(events: DataFrame) -> DataFrame:
     return events.groupBy("event_type").count()
 
 
+def check_store_pairs_with_checkpoint(spark, target: str, checkpoint: str) -> None:
+    """Refuse a store that holds batches of another query.
+
+    A store and its checkpoint belong together: a new checkpoint numbers its
+    micro-batches from 0 again, so older batches with higher numbers would
+    win every read of the store.
+    """
+    if path_exists(spark, target) and not path_exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(
+            f"{target} already holds batches of another query; start a new checkpoint "
+            "with a new store, or resume with the checkpoint that wrote it"
+        )
+
+
 def start_stream(df: DataFrame, sink: Callable, checkpoint: str, trigger: dict | None = None,
-                 output_mode: str = "update", name: str | None = None) -> StreamingQuery:
-    """Start ``df`` with a ``foreachBatch`` sink and a checkpoint."""
+                 output_mode: str = "update", name: str | None = None,
+                 store: str | None = None) -> StreamingQuery:
+    """Start ``df`` with a ``foreachBatch`` sink and a checkpoint.
+
+    ``store`` names the folder the sink writes, checked against the
+    checkpoint first.
+    """
+    if store is not None:
+        check_store_pairs_with_checkpoint(df.sparkSession, store, checkpoint)
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -58,7 +80,7 @@ def store_type_counts(records: DataFrame, target: str, checkpoint: str,
     """Keep the running count per event type in a store at ``target``."""
     counts = count_by_type(decode_events(records))
     return start_stream(counts, lambda batch, batch_id: write_batch(batch, batch_id, target),
-                        checkpoint, trigger)
+                        checkpoint, trigger, store=target)
 
 
 def published_counters(counts: DataFrame) -> DataFrame:
@@ -85,4 +107,4 @@ def monitor(records: DataFrame, target: str, checkpoint: str, trigger: dict | No
         if client_factory is not None:
             publish_to_client(published, client_factory)
 
-    return start_stream(counts, sink, checkpoint, trigger)
+    return start_stream(counts, sink, checkpoint, trigger, store=target)

@@ -56,7 +56,7 @@ def store_event_rates(records: DataFrame, target: str, checkpoint: str, window_s
     """Keep updated window counts in a store at ``target``."""
     counts = windowed_counts(records, window_seconds, watermark)
     return start_stream(counts, lambda batch, batch_id: write_batch(batch, batch_id, target),
-                        checkpoint, trigger)
+                        checkpoint, trigger, store=target)
 
 
 def read_event_rates(spark: SparkSession, target: str, window_seconds: int = 60) -> DataFrame:

@@ -242,3 +242,12 @@ def test_monitor_equals_batch_counts(spark, tmp_root, data_root, scale):
         if r.event_type not in (None, "")
     }
     assert got == expected
+
+
+def test_store_refuses_a_new_checkpoint(spark, tmp_root):
+    src = f"{tmp_root}/src"
+    write_batches(src, BATCHES[:1])
+    monitor(file_records(spark, src), f"{tmp_root}/store", f"{tmp_root}/ck1", AVAILABLE_NOW).awaitTermination()
+    with pytest.raises(ValueError):
+        monitor(file_records(spark, src), f"{tmp_root}/store", f"{tmp_root}/ck2", AVAILABLE_NOW)
+    monitor(file_records(spark, src), f"{tmp_root}/store", f"{tmp_root}/ck1", AVAILABLE_NOW).awaitTermination()
