@@ -1,12 +1,14 @@
 """The raw event log: landed JSON lines, partitioned by arrival day.
 
-Landed files sit in ``<root>/dt=<day>/`` folders, one JSON object per line.
-They are read with Spark's native JSON source and the fixed six-field string
-schema, so nothing is inferred: numbers become their digits, missing or null
-fields NULL, and a line that is not a JSON object becomes one all-NULL row
-(which cleaning drops and the stage counts reveal). Empty lines give no row
-and an array gives one row per object in it. ``dt`` is the folder's day as
-text, and filters on it prune folders.
+Landed files sit in ``<root>/dt=<day>/`` folders, one JSON value per line.
+Lines are read as text and parsed with ``from_json`` and the fixed six-field
+string schema, so nothing is inferred: strings come out as written, numbers
+as their digits, missing or null fields as NULL. After an optional byte-order
+mark and white space, a line holding a JSON object gives one row; an array
+gives one row per object in it (``[]`` gives none); an empty or blank line
+gives no row; anything else (truncated text, ``null``, a bare value) gives
+one all-NULL row, which cleaning drops and the stage counts reveal. ``dt`` is
+the folder's day as text, and filters on it prune folders.
 """
 
 from __future__ import annotations
@@ -14,10 +16,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsentry.schemas import EVENT_FIELDS, LOG_SCHEMA
+from shopsentry.schemas import EVENT_FIELDS, EVENT_SCHEMA, LANDED_SCHEMA, LOG_SCHEMA
 from shopsentry.session import path_exists, validate_day
 
-_COLUMNS_DDL = ",\n  ".join(f"`{c}` STRING" for c in EVENT_FIELDS)
+# An optional byte-order mark, then JSON white space, before a line's value.
+_LEAD = "^\ufeff?[ \t\r\n]*"
+
+
+def parse_json_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """The six event fields of each JSON line, other columns carried along.
+
+    Built from ``from_json`` and higher-order functions only: one explode per
+    line, so the work stays in the scan's stage.
+    """
+    body = F.regexp_replace(F.col(value), _LEAD, "")
+    elements = F.from_json(body, "array<string>")
+    objects = F.filter(elements, lambda e: F.startswith(e, F.lit("{")))
+    parsed_objects = F.transform(objects, lambda e: F.from_json(e, EVENT_SCHEMA))
+    nothing = F.struct(*[F.lit(None).cast("string").alias(c) for c in EVENT_FIELDS])
+    rows = (
+        F.when(body == "", F.array().cast(f"array<{EVENT_SCHEMA.simpleString()}>"))
+        .when(F.startswith(body, F.lit("[")) & elements.isNotNull(), parsed_objects)
+        .when(F.startswith(body, F.lit("[")), F.array(nothing))
+        .otherwise(F.array(F.coalesce(F.from_json(body, EVENT_SCHEMA), nothing)))
+    )
+    others = [c for c in lines.columns if c != value]
+    exploded = lines.select(*others, F.explode(rows).alias("_event"))
+    return exploded.select(*[F.col(f"_event.{c}").alias(c) for c in EVENT_FIELDS], *others)
 
 
 def define_raw_table(
@@ -29,8 +54,9 @@ def define_raw_table(
     """Create the raw table over a landing location.
 
     The database is created if absent; the table is dropped and recreated as
-    an external, ``dt``-partitioned JSON-lines table. Dropping an external
-    table leaves its files in place. No day is visible until it is attached.
+    an external, ``dt``-partitioned table of JSON lines (one text column,
+    parsed on read by :func:`read_raw`). Dropping an external table leaves
+    its files in place. No day is visible until it is attached.
     """
     if "." in table:
         database = table.split(".", 1)[0]
@@ -39,10 +65,10 @@ def define_raw_table(
     escaped = comment.replace("'", "\\'")
     spark.sql(
         f"""CREATE TABLE {table} (
-  {_COLUMNS_DDL},
+  `value` STRING,
   `dt` STRING
 )
-USING json
+USING text
 PARTITIONED BY (dt)
 LOCATION '{location}'
 COMMENT '{escaped}'"""
@@ -71,21 +97,21 @@ def recover_days(spark: SparkSession, table: str) -> None:
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """All landed days under ``root`` with the fixed schema."""
-    return spark.read.schema(LOG_SCHEMA).json(root)
+    return parse_json_lines(spark.read.schema(LANDED_SCHEMA).text(root))
 
 
 def read_raw(spark: SparkSession, source: str, dt: str | None = None, fmt: str = "json") -> DataFrame:
     """The raw log, optionally of one day.
 
     ``fmt`` is ``"json"`` for a landing root, ``"parquet"`` for a stored copy
-    of the log, or ``"table"`` for a catalog table such as the raw table.
+    of the log, or ``"table"`` for the raw table (JSON lines by day).
     """
     if fmt == "json":
         df = read_landed(spark, source)
     elif fmt == "parquet":
         df = spark.read.schema(LOG_SCHEMA).parquet(source)
     elif fmt == "table":
-        df = spark.table(source).select(*[f.name for f in LOG_SCHEMA.fields])
+        df = parse_json_lines(spark.table(source).select("value", "dt"))
     else:
         raise ValueError(f"unknown raw log format {fmt!r}")
     if dt is not None:

@@ -60,11 +60,9 @@ def expected_rows(line):
     if s.startswith("["):
         try:
             items, _ = json.JSONDecoder().raw_decode(s)
-            if all(isinstance(i, dict) for i in items):
-                return [[field(i.get(f)) for f in EVENT_FIELDS] for i in items]
         except ValueError:
-            pass
-        return [[None] * len(EVENT_FIELDS)]
+            return [[None] * len(EVENT_FIELDS)]
+        return [[field(i.get(f)) for f in EVENT_FIELDS] for i in items if isinstance(i, dict)]
     obj = first_object(s)
     if obj is None:
         return [[None] * len(EVENT_FIELDS)]
@@ -96,3 +94,22 @@ def test_landed_lines_parse_like_python(spark, data_root, scale, tmp_root):
     for row in loose:
         match = next(g for g, n in got.items() if n > 0 and same(g, row))
         got[match] -= 1
+
+
+def test_arrays_give_one_row_per_object(spark, tmp_root):
+    # Lines made up for the test, several deliberately malformed.
+    lines = [
+        '[{"user_id": "a"}, 5, null, "s", {"user_id": 7}]',
+        "[1, 2]",
+        "[]",
+        '[{"user_id": "t"}',
+        '  [ {"user_id": "ws"} ] trailing',
+        '\ufeff{"user_id": "bom"}',
+        "null",
+        "   ",
+    ]
+    os.makedirs(f"{tmp_root}/dt=2026-01-04")
+    with open(f"{tmp_root}/dt=2026-01-04/f.log", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    got = sorted((r.user_id or "-") for r in read_landed(spark, tmp_root).collect())
+    assert got == ["-", "-", "7", "a", "bom", "ws"]

@@ -83,6 +83,8 @@ def test_raw_table_attach(spark, tmp_root):
     assert len(rows) == 5
     assert sorted(r.user_id or "-" for r in rows) == ["-", "-", "7", "u_1", "u_1"]
     assert read_raw(spark, table, D1, fmt="table").count() == 0
+    plan = read_raw(spark, table, D2, fmt="table")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan
     define_raw_table(spark, table, root)
     assert os.path.exists(f"{root}/dt={D2}/events.c01.1.log")
     assert read_landed(spark, root).count() == 6
