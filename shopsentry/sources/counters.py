@@ -41,6 +41,33 @@ def read_latest(
     return latest.select(*[f.name for f in schema.fields])
 
 
+def compact_store(
+    spark: SparkSession,
+    target: str,
+    into: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    value: str,
+) -> int:
+    """Fold a store to its current value per key, written to a new store.
+
+    The folded rows go to ``into`` under the newest batch id of ``target``,
+    so the streaming query can switch to ``into`` and keep its checkpoint:
+    its next batches carry higher ids and win as before. Returns that id.
+    ``target`` is left as it is.
+    """
+    latest_batch = (
+        spark.read.schema(T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
+        .parquet(target)
+        .agg(F.max("batch_id"))
+        .first()[0]
+    )
+    if latest_batch is None:
+        raise ValueError(f"{target} holds no batches")
+    write_batch(read_latest(spark, target, schema, keys, value), latest_batch, into)
+    return int(latest_batch)
+
+
 COUNTER_SCHEMA = T.StructType(
     [
         T.StructField("counter_key", T.StringType(), True),

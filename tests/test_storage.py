@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import event, log_df
+from shopsentry.__main__ import job_names, main
 from shopsentry.operators.burst import burst_alerts
 from shopsentry.operators.clean import clean_events
 from shopsentry.operators.dashboard import alert_summary, dashboard_row, latest_alerts, risk_distribution
@@ -208,3 +209,9 @@ def test_registered_layer_lists_its_days(spark, tmp_root):
     parts = sorted(r[0] for r in spark.sql("SHOW PARTITIONS test_layers.clean_log").collect())
     assert parts == [f"dt={D1}", f"dt={D2}"]
     assert spark.table("test_layers.clean_log").where(F.col("dt") == D2).count() == 2
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_root):
+    assert {"daily_type_counts", "burst_alert_backfill", "realtime_monitor_job"} <= set(job_names())
+    assert main(["daily_type_counts", f"{data_root}/sf0.001", f"{tmp_root}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_root}/out").count() > 0

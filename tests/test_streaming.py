@@ -13,7 +13,7 @@ from shopsentry.operators.dashboard import traffic_kpis
 from shopsentry.plans.daily import Warehouse
 from shopsentry.plans.stream_blacklist import stream_to_blacklist
 from shopsentry.schemas import LOG_SCHEMA
-from shopsentry.sources.counters import read_counters, read_latest, write_batch
+from shopsentry.sources.counters import COUNTER_SCHEMA, compact_store, read_counters, read_latest, write_batch
 from shopsentry.sources.layers import read_layer
 from shopsentry.sources.messages import file_records, read_records
 from shopsentry.streaming.landing import land_records, read_landed_lines
@@ -251,3 +251,16 @@ def test_store_refuses_a_new_checkpoint(spark, tmp_root):
     with pytest.raises(ValueError):
         monitor(file_records(spark, src), f"{tmp_root}/store", f"{tmp_root}/ck2", AVAILABLE_NOW)
     monitor(file_records(spark, src), f"{tmp_root}/store", f"{tmp_root}/ck1", AVAILABLE_NOW).awaitTermination()
+
+
+def test_compacted_store_keeps_values_and_takes_new_batches(spark, tmp_root):
+    src, old, new, ck = f"{tmp_root}/src", f"{tmp_root}/old", f"{tmp_root}/new", f"{tmp_root}/ck"
+    offset = write_batches(src, BATCHES[:2])
+    monitor(file_records(spark, src, 1), old, ck, AVAILABLE_NOW).awaitTermination()
+    before = dict(read_counters(spark, old).collect())
+    compact_store(spark, old, new, COUNTER_SCHEMA, ["counter_key"], "counter_value")
+    assert dict(read_counters(spark, new).collect()) == before
+    assert len(os.listdir(new)) == 1
+    write_batches(src, BATCHES[2:], first=2, offset=offset)
+    monitor(file_records(spark, src, 1), new, ck, AVAILABLE_NOW).awaitTermination()
+    assert dict(read_counters(spark, new).collect())["realtime:count:login"] == 6
