@@ -20,7 +20,6 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopsentry.functions.times import utc_day
 from shopsentry.operators import counts as counts_ops
@@ -44,12 +43,12 @@ from shopsentry.plans.daily import Warehouse, run_daily
 from shopsentry.plans.stream_blacklist import stream_to_blacklist as land_and_flag
 from shopsentry.schemas import ALERT_SCHEMA, LOG_SCHEMA, PROFILE_SCHEMA
 from shopsentry.session import validate_day, work_folder
-from shopsentry.sources.counters import read_counters, read_latest
+from shopsentry.sources.counters import read_counters
 from shopsentry.sources.layers import read_layer, write_day, write_days
 from shopsentry.sources.messages import file_records, read_records
 from shopsentry.sources.served import ServedTable, read_served
 from shopsentry.streaming.landing import land_records, read_landed_lines
-from shopsentry.streaming.monitor import decode_events, monitor, store_type_counts
+from shopsentry.streaming.monitor import decode_events, monitor, read_type_counts, store_type_counts
 from shopsentry.streaming.rates import read_event_rates, store_event_rates
 
 from shopsentry.operators.burst import BURST_ALERTS_SQL, BURST_WINDOW_MATCHES_SQL
@@ -290,9 +289,7 @@ def stream_type_counts(spark: SparkSession, tables_dir: str, root: str | None =
     root = root or work_folder(spark, "stream_type_counts")
     store_type_counts(_records(spark, tables_dir), f"{root}/counts", f"{root}/checkpoint",
                       AVAILABLE_NOW).awaitTermination()
-    schema = T.StructType([T.StructField("event_type", T.StringType()),
-                           T.StructField("count", T.LongType())])
-    return read_latest(spark, f"{root}/counts", schema, ["event_type"], "count")
+    return read_type_counts(spark, f"{root}/counts")
 
 
 def realtime_monitor_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

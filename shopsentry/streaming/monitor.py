@@ -15,14 +15,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsentry.functions.decode import counter_key, parse_object, utf8_text
 from shopsentry.schemas import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
 from shopsentry.session import path_exists
-from shopsentry.sources.counters import publish_to_client, write_batch
+from shopsentry.sources.counters import publish_to_client, read_latest, write_batch
+
+TYPE_COUNT_SCHEMA = T.StructType(
+    [T.StructField("event_type", T.StringType(), True), T.StructField("count", T.LongType(), True)]
+)
 
 
 def decode_events(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -83,6 +88,11 @@ def store_type_counts(records: DataFrame, target: str, checkpoint: str,
                         checkpoint, trigger, store=target)
 
 
+def read_type_counts(spark: SparkSession, target: str) -> DataFrame:
+    """``event_type, count`` as last emitted per type (NULL is a type)."""
+    return read_latest(spark, target, TYPE_COUNT_SCHEMA, ["event_type"], "count")
+
+
 def published_counters(counts: DataFrame) -> DataFrame:
     """``counter_key, counter_value`` of the types worth publishing: NULL and
     ``''`` types are left out."""
