@@ -30,16 +30,19 @@ def _newest_first() -> list[Column]:
     ]
 
 
-def latest_alerts(served: DataFrame, limit: int | None = DASHBOARD_LIMIT) -> DataFrame:
+def latest_alerts(served: DataFrame, limit: int = DASHBOARD_LIMIT) -> DataFrame:
     """The newest ``limit`` served rows with their position ``rank``.
 
     Order: ``check_time`` descending as text, NULL last; then ``dt``
     descending, ``user_id`` and ``risk_type`` ascending. Rows tied in all
-    four columns are interchangeable. ``limit=None`` ranks the whole table.
+    four columns are interchangeable. The ranking window sees only the
+    ``limit`` rows the top-k keeps, so ``limit`` must be a bounded size;
+    figures over the whole table come from :func:`alert_summary` or
+    :func:`alert_summary_all` applied to it directly.
     """
-    rows = served.select(*SERVED_COLUMNS)
-    if limit is not None:
-        rows = rows.orderBy(*_newest_first()).limit(limit)
+    if limit is None or limit < 1:
+        raise ValueError(f"limit must be a positive row count, got {limit!r}")
+    rows = served.select(*SERVED_COLUMNS).orderBy(*_newest_first()).limit(limit)
     ranked = rows.withColumn("rank", F.row_number().over(Window.orderBy(*_newest_first())))
     return ranked.select(F.col("rank").cast("int").alias("rank"), *SERVED_COLUMNS)
 

@@ -198,8 +198,10 @@ def test_dashboard_figures_on_empty_sources(spark):
     assert [(r.risk_type, r["count"]) for r in risk_distribution(shown).orderBy("position").collect()] == [
         ("高频刷单", 40), ("location_change", 10)
     ]
-    (full,) = alert_summary(latest_alerts(served_sample(spark), limit=None)).collect()
+    (full,) = alert_summary(served_sample(spark)).collect()
     assert full.black_count == 60
+    with pytest.raises(ValueError):
+        latest_alerts(served_sample(spark), limit=None)
 
 
 def test_registered_layer_lists_its_days(spark, tmp_root):
