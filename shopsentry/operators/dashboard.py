@@ -135,6 +135,20 @@ def dashboard_row(counters: DataFrame, served: DataFrame, limit: int = DASHBOARD
     )
 
 
+def dashboard(counters: DataFrame, served: DataFrame, limit: int = DASHBOARD_LIMIT) -> dict[str, DataFrame]:
+    """Every figure of the dashboard, by name: ``traffic`` (one row),
+    ``latest`` (the ranked list), ``summary`` (one row), ``distribution``
+    (risk types of the list) and ``refresh`` (all figures in one row)."""
+    shown = latest_alerts(served, limit)
+    return {
+        "traffic": traffic_kpis(counters),
+        "latest": shown,
+        "summary": alert_summary(shown),
+        "distribution": risk_distribution(shown),
+        "refresh": dashboard_row(counters, served, limit),
+    }
+
+
 # DuckDB references over view ``served_blacklist``.
 LATEST_ALERTS_SQL = """
 SELECT CAST(row_number() OVER (

@@ -43,6 +43,15 @@ def write_days(df: DataFrame, root: str, rebalance: bool = False) -> None:
     )
 
 
+def write_layer(df: DataFrame, root: str, dt: str | None = None, rebalance: bool = False) -> None:
+    """Store a layer: replace day ``dt`` (see :func:`write_day`), or, without
+    ``dt``, every day the rows hold (see :func:`write_days`)."""
+    if dt is not None:
+        write_day(df, root, dt)
+    else:
+        write_days(df, root, rebalance=rebalance)
+
+
 def read_layer(spark: SparkSession, root: str, schema: T.StructType, dt: str | None = None) -> DataFrame:
     """A layer with its fixed schema, optionally only day ``dt``.
 

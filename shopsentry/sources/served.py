@@ -94,3 +94,21 @@ def export_alerts(
     staged = rows.checkpoint(eager=True)
     append_served(staged, served)
     return staged
+
+
+def export_jdbc(alerts: DataFrame, url: str, table: str, properties: dict,
+                skip_existing: bool = False, days: Sequence[str] | None = None) -> DataFrame:
+    """Append alerts to a database table over JDBC; returns the appended rows.
+
+    The table takes the four served columns as text. Errors raise.
+    """
+    served = ServedTable(jdbc_url=url, jdbc_table=table, properties=dict(properties))
+    return export_alerts(alerts, served, skip_existing=skip_existing, days=days)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
+              days: Sequence[str] | None = None) -> DataFrame:
+    """The served rows of a database table over JDBC; a ``days`` filter is
+    pushed down to the database."""
+    served = ServedTable(jdbc_url=url, jdbc_table=table, properties=dict(properties))
+    return read_served(spark, served, days)

@@ -101,15 +101,14 @@ def published_counters(counts: DataFrame) -> DataFrame:
     )
 
 
-def monitor(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-            client_factory: Callable[[], object] | None = None) -> StreamingQuery:
-    """Publish the running totals per type under ``realtime:count:<type>``.
+def write_counters(counts: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
+                   client_factory: Callable[[], object] | None = None) -> StreamingQuery:
+    """Publish a running ``event_type, count`` stream as counters.
 
-    Each micro-batch overwrites the changed counters with their totals in
-    the store at ``target``, and, when ``client_factory`` is given, SETs them
-    in a key-value service too.
+    After each micro-batch the changed counters are overwritten with their
+    totals under ``realtime:count:<type>`` in the store at ``target`` and,
+    when ``client_factory`` is given, SET in a key-value service too.
     """
-    counts = count_by_type(decode_events(records))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         published = published_counters(batch)
@@ -118,3 +117,10 @@ def monitor(records: DataFrame, target: str, checkpoint: str, trigger: dict | No
             publish_to_client(published, client_factory)
 
     return start_stream(counts, sink, checkpoint, trigger, store=target)
+
+
+def monitor(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
+            client_factory: Callable[[], object] | None = None) -> StreamingQuery:
+    """The live monitor: decode records, count per type, publish totals."""
+    counts = count_by_type(decode_events(records))
+    return write_counters(counts, target, checkpoint, trigger, client_factory)

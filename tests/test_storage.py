@@ -11,14 +11,14 @@ from helpers import event, log_df
 from shopsentry.__main__ import job_names, main
 from shopsentry.operators.burst import burst_alerts
 from shopsentry.operators.clean import clean_events
-from shopsentry.operators.dashboard import alert_summary, dashboard_row, latest_alerts, risk_distribution
+from shopsentry.operators.dashboard import alert_summary, dashboard, dashboard_row, latest_alerts, risk_distribution
 from shopsentry.plans.backfill import clean_backfill
 from shopsentry.plans.daily import Warehouse, run_daily, run_daily_from_landing
 from shopsentry.schemas import LOG_SCHEMA, SERVED_SCHEMA
 from shopsentry.sources.counters import COUNTER_SCHEMA
-from shopsentry.sources.layers import read_layer, register_layer, write_day, write_days
+from shopsentry.sources.layers import read_layer, register_layer, write_day, write_days, write_layer
 from shopsentry.sources.raw import attach_day, define_raw_table, read_landed, read_raw
-from shopsentry.sources.served import ServedTable, append_served, export_alerts, read_served
+from shopsentry.sources.served import ServedTable, append_served, export_alerts, export_jdbc, read_served
 
 D1, D2 = "2026-01-03", "2026-01-04"
 
@@ -217,3 +217,29 @@ def test_command_line_runs_a_job(spark, data_root, tmp_root):
     assert {"daily_type_counts", "burst_alert_backfill", "realtime_monitor_job"} <= set(job_names())
     assert main(["daily_type_counts", f"{data_root}/sf0.001", f"{tmp_root}/out"]) == 0
     assert spark.read.parquet(f"{tmp_root}/out").count() > 0
+
+
+def test_write_layer_and_named_dashboard(spark, tmp_root):
+    root = f"{tmp_root}/layer"
+    write_layer(two_days(spark), root)
+    write_layer(log_df(spark, []), root, D1)
+    assert {r.dt for r in read_layer(spark, root, LOG_SCHEMA).collect()} == {D2}
+    counters = spark.createDataFrame([("realtime:count:login", 3), ("realtime:count:add_cart", 2)], COUNTER_SCHEMA)
+    figures = dashboard(counters, served_sample(spark))
+    assert set(figures) == {"traffic", "latest", "summary", "distribution", "refresh"}
+    assert figures["traffic"].first().total_traffic == 3
+    assert figures["latest"].count() == 50
+    assert figures["refresh"].first().black_count == 50
+
+
+def test_served_table_settings_and_failed_jdbc_export_raise(spark):
+    with pytest.raises(ValueError):
+        ServedTable(path="/x", jdbc_url="jdbc:h2:mem:x", jdbc_table="t")
+    with pytest.raises(ValueError):
+        ServedTable(jdbc_url="jdbc:h2:mem:x")
+    alerts = served_sample(spark).select(
+        "user_id", "risk_type", F.to_timestamp("check_time").alias("check_time"), "dt"
+    )
+    # A made-up URL that no JDBC driver accepts: the export must raise.
+    with pytest.raises(Exception):
+        export_jdbc(alerts, "jdbc:nosuchdb://nowhere/risk", "served", {"user": "u"})
