@@ -38,7 +38,7 @@ from shopsentry.operators.location import location_alerts
 from shopsentry.operators.profile import approx_user_profile as approx_profile
 from shopsentry.operators.profile import user_profile
 from shopsentry.operators.rates import event_rate as rate_by_minute
-from shopsentry.plans.backfill import burst_backfill, clean_backfill, combined_blacklist, profile_backfill
+from shopsentry.plans.backfill import clean_backfill, combined_blacklist, run_backfill
 from shopsentry.plans.daily import Warehouse, run_daily
 from shopsentry.plans.stream_blacklist import stream_to_blacklist as land_and_flag
 from shopsentry.schemas import ALERT_SCHEMA, LOG_SCHEMA, PROFILE_SCHEMA
@@ -163,8 +163,7 @@ def user_profile_backfill(spark: SparkSession, tables_dir: str,
                           warehouse: Warehouse | None = None) -> DataFrame:
     """Profiles of every day into the profile layer."""
     wh = _warehouse(spark, "user_profile_backfill", warehouse)
-    clean = clean_backfill(spark, risk_log(spark, tables_dir), wh)
-    return profile_backfill(spark, clean, wh)
+    return run_backfill(spark, risk_log(spark, tables_dir), wh, alerts=False)["profile"]
 
 
 def burst_alert_backfill(spark: SparkSession, tables_dir: str, check_time=None,
@@ -172,8 +171,7 @@ def burst_alert_backfill(spark: SparkSession, tables_dir: str, check_time=None,
     """Burst alerts of every day into the blacklist layer."""
     log = risk_log(spark, tables_dir)
     wh = _warehouse(spark, "burst_alert_backfill", warehouse)
-    clean = clean_backfill(spark, log, wh)
-    return burst_backfill(spark, clean, wh, _stamp(log, check_time))
+    return run_backfill(spark, log, wh, _stamp(log, check_time), profile=False)["alerts"]
 
 
 def approx_user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

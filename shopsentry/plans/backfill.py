@@ -3,7 +3,8 @@
 All transforms group by ``dt`` as well as their own keys, so one run over
 many days gives exactly what the daily jobs give day by day. Layers are
 written with dynamic partition overwrite (one partition per day) and read
-back for the next step.
+back for the next step; a day of the input that yields no output rows is
+cleared, as its daily run would clear it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from shopsentry.operators.location import location_alerts
 from shopsentry.operators.profile import user_profile
 from shopsentry.plans.daily import Warehouse
 from shopsentry.schemas import ALERT_SCHEMA, LOG_SCHEMA, PROFILE_SCHEMA
-from shopsentry.sources.layers import read_layer, write_days
+from shopsentry.sources.layers import read_layer, replace_days
 
 
 def clean_backfill(
@@ -34,13 +35,14 @@ def clean_backfill(
     advisory size, worth it for long backfills on file systems that suffer
     from many small files.
     """
-    write_days(clean_events(raw), warehouse.clean, rebalance=rebalance)
-    return read_layer(spark, warehouse.clean, LOG_SCHEMA)
+    return run_backfill(spark, raw, warehouse, profile=False, alerts=False, rebalance=rebalance)["clean"]
 
 
-def profile_backfill(spark: SparkSession, clean: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Profiles of all days of ``clean`` into the profile layer."""
-    write_days(user_profile(clean), warehouse.profile, rebalance=True)
+def profile_backfill(
+    spark: SparkSession, clean: DataFrame, warehouse: Warehouse, days: set[str] | None = None
+) -> DataFrame:
+    """Profiles of all days of ``clean`` (or of ``days``) into the profile layer."""
+    replace_days(clean, user_profile, warehouse.profile, rebalance=True, days=days)
     return read_layer(spark, warehouse.profile, PROFILE_SCHEMA)
 
 
@@ -49,12 +51,45 @@ def burst_backfill(
     clean: DataFrame,
     warehouse: Warehouse,
     check_time: datetime | Column | None = None,
+    days: set[str] | None = None,
 ) -> DataFrame:
-    """Burst alerts of all days of ``clean`` into the blacklist layer."""
-    write_days(burst_alerts(clean, check_time=check_time), warehouse.blacklist, rebalance=True)
+    """Burst alerts of all days of ``clean`` (or of ``days``) into the
+    blacklist layer."""
+    replace_days(
+        clean,
+        lambda df: burst_alerts(df, check_time=check_time),
+        warehouse.blacklist,
+        rebalance=True,
+        days=days,
+    )
     return read_layer(spark, warehouse.blacklist, ALERT_SCHEMA)
 
 
+def run_backfill(
+    spark: SparkSession,
+    raw: DataFrame,
+    warehouse: Warehouse,
+    check_time: datetime | Column | None = None,
+    profile: bool = True,
+    alerts: bool = True,
+    rebalance: bool = False,
+) -> dict[str, DataFrame]:
+    """Clean every day of ``raw``, then profile and flag it; returns the
+    stored layers by name (``clean``, ``profile``, ``alerts``).
+
+    Every layer covers the days of ``raw``: a day whose rows no longer give
+    clean rows, profiles or alerts is cleared in that layer.
+    """
+    days = replace_days(raw, clean_events, warehouse.clean, rebalance=rebalance)
+    clean = read_layer(spark, warehouse.clean, LOG_SCHEMA)
+    layers = {"clean": clean}
+    if profile:
+        layers["profile"] = profile_backfill(spark, clean, warehouse, days)
+    if alerts:
+        layers["alerts"] = burst_backfill(spark, clean, warehouse, check_time, days)
+    return layers
+
+
 def combined_blacklist(
     clean: DataFrame,
     check_time: datetime | Column | None = None,

@@ -12,7 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from shopsentry.plans.backfill import burst_backfill, clean_backfill
+from shopsentry.plans.backfill import run_backfill
 from shopsentry.plans.daily import Warehouse
 from shopsentry.sources.raw import read_landed
 from shopsentry.streaming.landing import land_records
@@ -29,5 +29,5 @@ def stream_to_blacklist(
     """Land all available records, then clean and flag every landed day."""
     query = land_records(records, landing_root, checkpoint, trigger={"availableNow": True})
     query.awaitTermination()
-    clean = clean_backfill(spark, read_landed(spark, landing_root), warehouse)
-    return burst_backfill(spark, clean, warehouse, check_time)
+    layers = run_backfill(spark, read_landed(spark, landing_root), warehouse, check_time, profile=False)
+    return layers["alerts"]

@@ -10,7 +10,9 @@ prunes every other day's folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +45,40 @@ def write_days(df: DataFrame, root: str, rebalance: bool = False) -> None:
     )
 
 
+def _observed_days(obs: Observation) -> set[str]:
+    # Adaptive execution skips an observed step whose input it proved empty;
+    # such a step reports no metrics, meaning no days.
+    if obs._jo.getRow().length() == 0:
+        return set()
+    return set(obs.get["days"] or [])
+
+
+def replace_days(
+    source: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    root: str,
+    rebalance: bool = False,
+    days: set[str] | None = None,
+) -> set[str]:
+    """Write ``derive(source)`` by day, replacing each day the run covers.
+
+    The run covers ``days``, or by default every day of ``source``. Days
+    for which ``derive`` yields nothing are cleared, exactly as running the
+    day alone would. Day sets are observed during the write itself (one
+    entry per day), so nothing is scanned twice. Returns the covered days.
+    """
+    source_obs = Observation("source_days")
+    if days is None:
+        source = source.observe(source_obs, F.collect_set("dt").alias("days"))
+    output_obs = Observation("output_days")
+    derived = derive(source)
+    write_days(derived.observe(output_obs, F.collect_set("dt").alias("days")), root, rebalance)
+    covered = set(days) if days is not None else _observed_days(source_obs)
+    for day in sorted(covered - _observed_days(output_obs)):
+        write_day(derived.limit(0), root, day)
+    return covered
+
+
 def write_layer(df: DataFrame, root: str, dt: str | None = None, rebalance: bool = False) -> None:
     """Store a layer: replace day ``dt`` (see :func:`write_day`), or, without
     ``dt``, every day the rows hold (see :func:`write_days`)."""

@@ -12,7 +12,7 @@ from shopsentry.__main__ import job_names, main
 from shopsentry.operators.burst import burst_alerts
 from shopsentry.operators.clean import clean_events
 from shopsentry.operators.dashboard import alert_summary, dashboard, dashboard_row, latest_alerts, risk_distribution
-from shopsentry.plans.backfill import clean_backfill
+from shopsentry.plans.backfill import clean_backfill, run_backfill
 from shopsentry.plans.daily import Warehouse, run_daily, run_daily_from_landing
 from shopsentry.schemas import LOG_SCHEMA, SERVED_SCHEMA
 from shopsentry.sources.counters import COUNTER_SCHEMA
@@ -243,3 +243,18 @@ def test_served_table_settings_and_failed_jdbc_export_raise(spark):
     # A made-up URL that no JDBC driver accepts: the export must raise.
     with pytest.raises(Exception):
         export_jdbc(alerts, "jdbc:nosuchdb://nowhere/risk", "served", {"user": "u"})
+
+
+def test_backfill_rerun_clears_days_that_now_yield_nothing(spark, tmp_root):
+    wh = Warehouse(tmp_root)
+    burst = [event("bot", f"{D2} 12:00:00", f"i{i}", dt=D2) for i in range(5)]
+    first = log_df(spark, burst + [event("a", f"{D1} 10:00:00", "x", dt=D1)])
+    layers = run_backfill(spark, first, wh)
+    assert layers["alerts"].count() == 1 and layers["profile"].count() == 2
+    # Rerun: day D2 now holds only rows without a user, so it has no clean
+    # rows, profiles or alerts, and every layer must hold nothing for it.
+    second = log_df(spark, [event(None, f"{D2} 12:00:00", "i0", dt=D2), event("a", f"{D1} 10:00:00", "x", dt=D1)])
+    layers = run_backfill(spark, second, wh)
+    assert {r.dt for r in layers["clean"].collect()} == {D1}
+    assert {r.dt for r in layers["profile"].collect()} == {D1}
+    assert layers["alerts"].count() == 0
