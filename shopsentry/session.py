@@ -11,7 +11,7 @@ import re
 import uuid
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 
 # Settings a job session should carry: adaptive execution (partition
 # coalescing and skew splitting, about 256 MB per reducer so layer files come
@@ -106,3 +106,14 @@ def validate_day(dt: str) -> str:
     except ValueError as e:
         raise ValueError(f"dt does not name a real date: {dt!r}") from e
     return dt
+
+
+def observed(obs: Observation) -> dict:
+    """Metrics of an observation after its action ran, ``{}`` if none.
+
+    Adaptive execution skips an observed step whose input it has proved
+    empty; such a step reports no metrics at all, which means no rows.
+    """
+    if obs._jo.getRow().length() == 0:
+        return {}
+    return obs.get

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsentry.session import path_exists, validate_day
+from shopsentry.session import observed, path_exists, validate_day
 
 
 def write_day(df: DataFrame, root: str, dt: str) -> None:
@@ -46,11 +46,7 @@ def write_days(df: DataFrame, root: str, rebalance: bool = False) -> None:
 
 
 def _observed_days(obs: Observation) -> set[str]:
-    # Adaptive execution skips an observed step whose input it proved empty;
-    # such a step reports no metrics, meaning no days.
-    if obs._jo.getRow().length() == 0:
-        return set()
-    return set(obs.get["days"] or [])
+    return set(observed(obs).get("days") or [])
 
 
 def replace_days(
