@@ -9,6 +9,7 @@ from helpers import log_df
 from shopsentry.operators.burst import burst_users, burst_window_matches
 from shopsentry.operators.clean import clean_events
 from shopsentry.operators.location import location_users
+from shopsentry.operators.profile import user_profile
 
 BASE = datetime(2026, 1, 4, 23, 59, 50)
 DAYS = ["2026-01-04", "2026-01-05"]
@@ -124,3 +125,29 @@ def test_results_ignore_partitioning(spark, rows, parts):
     b = clean_events(log.repartition(parts))
     assert sorted(a.collect(), key=repr) == sorted(b.collect(), key=repr)
     assert sorted(burst_users(a).collect()) == sorted(burst_users(b).collect())
+
+
+def profile_brute(rows):
+    groups = {}
+    for user, time, etype, ip, dev, item, dt in clean_brute(rows):
+        g = groups.setdefault((dt, user), {"n": 0, "ips": set(), "times": []})
+        g["n"] += 1
+        if ip is not None:
+            g["ips"].add(ip)
+        if time is not None:
+            g["times"].append(time)
+    return {
+        k: (g["n"], len(g["ips"]), min(g["times"], default=None), max(g["times"], default=None))
+        for k, g in groups.items()
+    }
+
+
+@SETTINGS
+@given(rows=rows_strategy)
+def test_profile_matches_brute_force(spark, rows):
+    log = to_log(rows)
+    got = {
+        (r.dt, r.user_id): (r.total_actions, r.unique_ip_count, r.first_active_time, r.last_active_time)
+        for r in user_profile(clean_events(log_df(spark, log))).collect()
+    }
+    assert got == profile_brute(log)
