@@ -39,14 +39,15 @@ from shopsentry.operators.profile import approx_user_profile as approx_profile
 from shopsentry.operators.profile import user_profile
 from shopsentry.operators.rates import event_rate as rate_by_minute
 from shopsentry.plans.backfill import clean_backfill, combined_blacklist, run_backfill
-from shopsentry.plans.daily import Warehouse, run_daily
+from shopsentry.plans.daily import Warehouse, run_daily, run_daily_from_landing
 from shopsentry.plans.stream_blacklist import stream_to_blacklist as land_and_flag
 from shopsentry.schemas import ALERT_SCHEMA, LOG_SCHEMA, PROFILE_SCHEMA
-from shopsentry.session import validate_day, work_folder
+from shopsentry.session import listed_days, validate_day, work_folder
 from shopsentry.sources.counters import read_counters
 from shopsentry.sources.layers import read_layer, write_day, write_days
 from shopsentry.sources.messages import file_records, read_records
-from shopsentry.sources.served import ServedTable, read_served
+from shopsentry.sources.raw import attach_day, define_raw_table, read_landed, read_raw, recover_days
+from shopsentry.sources.served import ServedTable, export_alerts, read_served
 from shopsentry.streaming.landing import land_records, read_landed_lines
 from shopsentry.streaming.monitor import decode_events, monitor, read_type_counts, store_type_counts
 from shopsentry.streaming.rates import read_event_rates, store_event_rates
@@ -231,6 +232,82 @@ def layer_day_read(spark: SparkSession, tables_dir: str, dt: str | None = None,
     return read_layer(spark, wh.clean, LOG_SCHEMA, dt)
 
 
+# ---- jobs over a landing folder, a served table or a stored layer -----------
+
+
+def landed_events(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Every landed line under ``landing_root`` with the six fields."""
+    return read_landed(spark, landing_root)
+
+
+def define_and_recover_raw_table(spark: SparkSession, table: str, landing_root: str) -> DataFrame:
+    """Define the raw table over a landing folder and register every landed
+    day; returns the table's rows."""
+    define_raw_table(spark, table, landing_root)
+    recover_days(spark, table)
+    return read_raw(spark, table, fmt="table")
+
+
+def attach_latest_landed_day(spark: SparkSession, table: str, landing_root: str) -> DataFrame:
+    """Define the raw table, attach the newest landed day (twice, which is
+    harmless) and return that day's rows as the table shows them."""
+    define_raw_table(spark, table, landing_root)
+    dt = latest_landed_day(spark, landing_root)
+    attach_day(spark, table, dt, f"{landing_root}/dt={dt}")
+    attach_day(spark, table, dt, f"{landing_root}/dt={dt}")
+    return read_raw(spark, table, dt, fmt="table")
+
+
+def daily_batch_from_landing(spark: SparkSession, table: str, landing_root: str,
+                             warehouse: Warehouse, dt: str | None = None, check_time=None) -> DataFrame:
+    """Run the newest landed day (or ``dt``) end to end from the landing folder."""
+    define_raw_table(spark, table, landing_root)
+    dt = validate_day(dt) if dt else latest_landed_day(spark, landing_root)
+    check_time = check_time if check_time is not None else nominal_run_time(dt)
+    return run_daily_from_landing(spark, table, landing_root, dt, warehouse, check_time=check_time)
+
+
+def latest_landed_day(spark: SparkSession, landing_root: str) -> str:
+    days = listed_days(spark, landing_root)
+    if not days:
+        raise FileNotFoundError(f"nothing landed under {landing_root}")
+    return validate_day(days[-1])
+
+
+def blacklist_export(spark: SparkSession, tables_dir: str, served: ServedTable, dt: str | None = None,
+                     check_time=None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Flag the latest day (or ``dt``), store its blacklist partition, append
+    it to ``served``, and return the served table after the export."""
+    log = risk_log(spark, tables_dir)
+    dt = validate_day(dt) if dt else latest_day(log)
+    check_time = check_time if check_time is not None else nominal_run_time(dt)
+    wh = _warehouse(spark, "blacklist_export", warehouse)
+    alerts = burst_alerts(clean_events(log.where(F.col("dt") == dt)), check_time=check_time)
+    write_day(alerts, wh.blacklist, dt)
+    export_alerts(read_layer(spark, wh.blacklist, ALERT_SCHEMA, dt), served)
+    return read_served(spark, served)
+
+
+def blacklist_export_skip_existing(spark: SparkSession, tables_dir: str, served: ServedTable,
+                                   dt: str | None = None, check_time=None) -> DataFrame:
+    """Export the latest day's (or ``dt``'s) alerts of both rules to
+    ``served``, leaving out alerts it already holds; returns the appended rows."""
+    log = risk_log(spark, tables_dir)
+    dt = validate_day(dt) if dt else latest_day(log)
+    check_time = check_time if check_time is not None else nominal_run_time(dt)
+    candidates = combined_blacklist(clean_events(log.where(F.col("dt") == dt)), check_time=check_time)
+    return export_alerts(candidates, served, skip_existing=True, days=[dt])
+
+
+def layer_day_overwrite(spark: SparkSession, layer_root: str, dt: str | None = None) -> DataFrame:
+    """Replace the newest day (or ``dt``) of a stored log layer with its clean
+    rows and return the whole layer as it reads back."""
+    layer = read_layer(spark, layer_root, LOG_SCHEMA)
+    dt = validate_day(dt) if dt else latest_day(layer)
+    write_day(clean_events(read_layer(spark, layer_root, LOG_SCHEMA, dt)), layer_root, dt)
+    return read_layer(spark, layer_root, LOG_SCHEMA)
+
+
 # ---- served table and dashboard ---------------------------------------------
 
 
