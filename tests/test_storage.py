@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import event, log_df
+from shopsentry import jobs
 from shopsentry.__main__ import job_names, main
 from shopsentry.operators.burst import burst_alerts
 from shopsentry.operators.clean import clean_events
@@ -258,3 +259,28 @@ def test_backfill_rerun_clears_days_that_now_yield_nothing(spark, tmp_root):
     assert {r.dt for r in layers["clean"].collect()} == {D1}
     assert {r.dt for r in layers["profile"].collect()} == {D1}
     assert layers["alerts"].count() == 0
+
+
+def test_jobs_over_staged_inputs(spark, data_root, tmp_root):
+    root = f"{tmp_root}/layer"
+    write_days(log_df(spark, [event("a", f"{D1} 10:00:00", "x", dt=D1)] + [event("b", f"{D2} 10:00:00", "y", dt=D2)] * 3), root)
+    after = jobs.layer_day_overwrite(spark, root)
+    assert sorted((r.dt, r.user_id) for r in after.collect()) == [(D1, "a"), (D2, "b")]
+
+    served = ServedTable(path=f"{tmp_root}/served")
+    append_served(served_sample(spark), served)
+    sf = f"{data_root}/sf0.001"
+    appended = jobs.blacklist_export_skip_existing(spark, sf, served)
+    assert jobs.blacklist_export_skip_existing(spark, sf, served).count() == 0
+    table = jobs.blacklist_export(spark, sf, served, warehouse=Warehouse(f"{tmp_root}/wh"))
+    burst_rows = jobs.burst_alert_job(spark, sf).count()
+    assert table.count() == 60 + appended.count() + burst_rows
+
+    landing = f"{tmp_root}/landing"
+    _land(landing, D1, [json.dumps({"user_id": "u", "event_time": f"{D1} 01:00:00"})])
+    _land(landing, D2, ["{bad", json.dumps({"user_id": "v", "event_time": f"{D2} 01:00:00"})])
+    day = jobs.attach_latest_landed_day(spark, "test_raw.jobs", landing)
+    assert sorted((r.user_id or "-") for r in day.collect()) == ["-", "v"]
+    counts = {r.stage: r.rows for r in jobs.daily_batch_from_landing(
+        spark, "test_raw.jobs", landing, Warehouse(f"{tmp_root}/wh2")).collect()}
+    assert counts == {"raw": 2, "with_user": 1, "clean": 1, "profile": 1, "alert": 0, "exported": 0}
