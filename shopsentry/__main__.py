@@ -24,8 +24,9 @@ def job_names() -> list[str]:
     for name, fn in vars(jobs).items():
         if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "tables_dir"]:
+        params = list(inspect.signature(fn).parameters.values())
+        required_rest = [p for p in params[2:] if p.default is inspect.Parameter.empty]
+        if [p.name for p in params[:2]] == ["spark", "tables_dir"] and not required_rest:
             names.append(name)
     return sorted(names)
 
