@@ -29,7 +29,11 @@ def parse_json_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     Built from ``from_json`` and higher-order functions only: one explode per
     line, so the work stays in the scan's stage.
     """
-    body = F.regexp_replace(F.col(value), _LEAD, "")
+    line = F.col(value)
+    # Most lines start with their value; only the others need the regex.
+    body = F.when(
+        F.substring(line, 1, 1).isin("\ufeff", " ", "\t", "\r", "\n"), F.regexp_replace(line, _LEAD, "")
+    ).otherwise(line)
     elements = F.from_json(body, "array<string>")
     objects = F.filter(elements, lambda e: F.startswith(e, F.lit("{")))
     parsed_objects = F.transform(objects, lambda e: F.from_json(e, EVENT_SCHEMA))
