@@ -264,3 +264,18 @@ def test_compacted_store_keeps_values_and_takes_new_batches(spark, tmp_root):
     write_batches(src, BATCHES[2:], first=2, offset=offset)
     monitor(file_records(spark, src, 1), new, ck, AVAILABLE_NOW).awaitTermination()
     assert dict(read_counters(spark, new).collect())["realtime:count:login"] == 6
+
+
+def test_monitor_with_rocksdb_state_store(spark, tmp_root):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        src = f"{tmp_root}/src"
+        write_batches(src, BATCHES)
+        monitor(file_records(spark, src, 1), f"{tmp_root}/store", f"{tmp_root}/ck", AVAILABLE_NOW).awaitTermination()
+        assert dict(read_counters(spark, f"{tmp_root}/store").collect()) == {
+            "realtime:count:login": 6, "realtime:count:pay": 1, "realtime:count:add_cart": 1,
+        }
+    finally:
+        spark.conf.set(key, before)
