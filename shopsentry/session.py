@@ -117,3 +117,8 @@ def observed(obs: Observation) -> dict:
     if obs._jo.getRow().length() == 0:
         return {}
     return obs.get
+
+
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal (paths, comments)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsentry.schemas import EVENT_FIELDS, EVENT_SCHEMA, LANDED_SCHEMA, LOG_SCHEMA
-from shopsentry.session import path_exists, validate_day
+from shopsentry.session import path_exists, sql_string, validate_day
 
 # An optional byte-order mark, then JSON white space, before a line's value.
 _LEAD = "^\ufeff?[ \t\r\n]*"
@@ -66,7 +66,6 @@ def define_raw_table(
         database = table.split(".", 1)[0]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    escaped = comment.replace("'", "\\'")
     spark.sql(
         f"""CREATE TABLE {table} (
   `value` STRING,
@@ -74,8 +73,8 @@ def define_raw_table(
 )
 USING text
 PARTITIONED BY (dt)
-LOCATION '{location}'
-COMMENT '{escaped}'"""
+LOCATION {sql_string(location)}
+COMMENT {sql_string(comment)}"""
     )
     return spark.table(table)
 
@@ -90,7 +89,7 @@ def attach_day(spark: SparkSession, table: str, dt: str, location: str) -> None:
     if not path_exists(spark, location):
         raise FileNotFoundError(f"landed folder for day {dt} does not exist: {location}")
     spark.sql(
-        f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt = '{dt}') LOCATION '{location}'"
+        f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt = '{dt}') LOCATION {sql_string(location)}"
     )
 
 

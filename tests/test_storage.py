@@ -284,3 +284,11 @@ def test_jobs_over_staged_inputs(spark, data_root, tmp_root):
     counts = {r.stage: r.rows for r in jobs.daily_batch_from_landing(
         spark, "test_raw.jobs", landing, Warehouse(f"{tmp_root}/wh2")).collect()}
     assert counts == {"raw": 2, "with_user": 1, "clean": 1, "profile": 1, "alert": 0, "exported": 0}
+
+
+def test_paths_with_quotes_work_in_table_statements(spark, tmp_root):
+    root = f"{tmp_root}/it's landing"
+    _land(root, D2, [json.dumps({"user_id": "q"})])
+    define_raw_table(spark, "test_raw.quoted", root, comment="the 'raw' log")
+    attach_day(spark, "test_raw.quoted", D2, f"{root}/dt={D2}")
+    assert [r.user_id for r in read_raw(spark, "test_raw.quoted", D2, fmt="table").collect()] == ["q"]
