@@ -15,9 +15,11 @@ from pyspark.sql import Observation, SparkSession
 
 # Settings a job session should carry: adaptive execution (partition
 # coalescing and skew splitting, about 256 MB per reducer so layer files come
-# out near that size), UTC, and the RocksDB state store for streaming
-# aggregations whose state can outgrow executor memory.
+# out near that size), UTC, the RocksDB state store for streaming
+# aggregations whose state can outgrow executor memory, and no web UI for
+# jobs that run unattended (pass conf={"spark.ui.enabled": "true"} to watch).
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
