@@ -69,6 +69,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of table ``name`` in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -78,6 +79,7 @@ def risk_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def served_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The served alert table's rows, repeats included."""
     return read_served(spark, ServedTable(path=table_path(tables_dir, "served_blacklist")))
 
 
@@ -268,6 +270,7 @@ def daily_batch_from_landing(spark: SparkSession, table: str, landing_root: str,
 
 
 def latest_landed_day(spark: SparkSession, landing_root: str) -> str:
+    """The newest ``dt=<day>`` folder under a landing root (a listing, no scan)."""
     days = listed_days(spark, landing_root)
     if not days:
         raise FileNotFoundError(f"nothing landed under {landing_root}")

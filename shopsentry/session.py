@@ -82,6 +82,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing file (not a folder)."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
