@@ -178,7 +178,8 @@ def burst_window_matches(clean: DataFrame, n: int = 5, max_seconds: int = 1) ->
 def epoch_sql(c: str) -> str:
     """DuckDB expression: epoch seconds of a strictly formatted time, else NULL."""
     return (
-        f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"CASE WHEN regexp_full_match({c}, "
+        "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
         f"THEN CAST(epoch(try_strptime({c}, '%Y-%m-%d %H:%M:%S')) AS BIGINT) END"
     )
 

@@ -34,7 +34,9 @@ RECOMMENDED_CONF = {
 _DAY = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
 
-def build_session(app_name: str = "shopsentry", master: str | None = None, conf: dict | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "shopsentry", master: str | None = None, conf: dict | None = None
+) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
