@@ -70,6 +70,7 @@ def _land(root, day, lines):
 
 
 def test_raw_table_attach(spark, tmp_root):
+    # Landed lines made up for the test, several deliberately broken.
     root = f"{tmp_root}/landing"
     good = json.dumps({"user_id": "u_1", "event_time": f"{D2} 10:00:00", "item_id": "g"})
     _land(root, D2, [good, "", "  ", "null", "[]", "{bad", '{"user_id": 7}', "﻿" + good])
@@ -93,6 +94,7 @@ def test_raw_table_attach(spark, tmp_root):
 
 
 def test_daily_run_from_landing_reruns_cleanly(spark, tmp_root):
+    # A made-up bot burst landed twice, plus one deliberately broken line.
     root = f"{tmp_root}/landing"
     burst = [json.dumps({"user_id": "bot", "event_time": f"{D2} 12:00:00", "item_id": f"i{i}"}) for i in range(5)]
     _land(root, D2, burst + burst + ["{bad"])
@@ -276,6 +278,7 @@ def test_jobs_over_staged_inputs(spark, data_root, tmp_root):
     burst_rows = jobs.burst_alert_job(spark, sf).count()
     assert table.count() == 60 + appended.count() + burst_rows
 
+    # Landed lines made up for the test, one deliberately broken.
     landing = f"{tmp_root}/landing"
     _land(landing, D1, [json.dumps({"user_id": "u", "event_time": f"{D1} 01:00:00"})])
     _land(landing, D2, ["{bad", json.dumps({"user_id": "v", "event_time": f"{D2} 01:00:00"})])
