@@ -14,6 +14,8 @@ from shopsentry.operators.profile import user_profile
 BASE = datetime(2026, 1, 4, 23, 59, 50)
 DAYS = ["2026-01-04", "2026-01-05"]
 
+# Logs made up for the test: a few users, items and addresses, times around
+# midnight, some malformed or missing.
 rows_strategy = st.lists(
     st.tuples(
         st.sampled_from(["a", "b", "", None]),
