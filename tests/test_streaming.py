@@ -1,6 +1,7 @@
 """Streams from record files: totals, restarts, replays, landing, rates."""
 
 import os
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopsentry import jobs
 from shopsentry.operators.dashboard import traffic_kpis
 from shopsentry.plans.daily import Warehouse
 from shopsentry.plans.stream_blacklist import stream_to_blacklist
@@ -279,3 +281,18 @@ def test_monitor_with_rocksdb_state_store(spark, tmp_root):
         }
     finally:
         spark.conf.set(key, before)
+
+
+def test_source_read_and_landing_keep_every_record(spark, data_root):
+    sf = f"{data_root}/sf0.01"
+    records = read_records(spark, f"{sf}/risk_messages.parquet")
+    read_back = jobs.message_source_read(spark, sf)
+    assert Counter(map(tuple, read_back.collect())) == Counter(map(tuple, records.collect()))
+    landed = jobs.stream_landing_job(spark, sf)
+    per_day = {r.dt: r["count"] for r in landed.groupBy("dt").count().collect()}
+    expected = {
+        r.d: r["count"]
+        for r in records.select(F.date_format(F.to_utc_timestamp("timestamp", spark.conf.get(
+            "spark.sql.session.timeZone")), "yyyy-MM-dd").alias("d")).groupBy("d").count().collect()
+    }
+    assert per_day == expected
