@@ -42,7 +42,7 @@ from shopsentry.plans.backfill import clean_backfill, combined_blacklist, run_ba
 from shopsentry.plans.daily import Warehouse, run_daily, run_daily_from_landing
 from shopsentry.plans.stream_blacklist import stream_to_blacklist as land_and_flag
 from shopsentry.schemas import ALERT_SCHEMA, LOG_SCHEMA, PROFILE_SCHEMA
-from shopsentry.session import listed_days, validate_day, work_folder
+from shopsentry.session import ensure_checkpoint_dir, listed_days, validate_day, work_folder
 from shopsentry.sources.counters import read_counters
 from shopsentry.sources.layers import read_layer, write_day, write_days
 from shopsentry.sources.messages import file_records, read_records
@@ -304,10 +304,17 @@ def blacklist_export_skip_existing(spark: SparkSession, tables_dir: str, served:
 
 def layer_day_overwrite(spark: SparkSession, layer_root: str, dt: str | None = None) -> DataFrame:
     """Replace the newest day (or ``dt``) of a stored log layer with its clean
-    rows and return the whole layer as it reads back."""
+    rows and return the whole layer as it reads back.
+
+    The replacement is read from the folder it replaces, so it is
+    checkpointed to the shared folder first: overwriting removes the old
+    files before the new ones are written.
+    """
     layer = read_layer(spark, layer_root, LOG_SCHEMA)
     dt = validate_day(dt) if dt else latest_day(layer)
-    write_day(clean_events(read_layer(spark, layer_root, LOG_SCHEMA, dt)), layer_root, dt)
+    ensure_checkpoint_dir(spark)
+    replacement = clean_events(read_layer(spark, layer_root, LOG_SCHEMA, dt)).checkpoint(eager=True)
+    write_day(replacement, layer_root, dt)
     return read_layer(spark, layer_root, LOG_SCHEMA)
 
 

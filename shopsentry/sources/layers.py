@@ -21,7 +21,12 @@ from shopsentry.session import observed, path_exists, sql_string, validate_day
 
 def write_day(df: DataFrame, root: str, dt: str) -> None:
     """Replace day ``dt`` of the layer at ``root`` with the rows of ``df``
-    whose ``dt`` is that day; no rows leaves the day empty."""
+    whose ``dt`` is that day; no rows leaves the day empty.
+
+    The day's old files are removed before the new ones are written, so rows
+    derived from that same day must be materialized first (for example with
+    ``DataFrame.checkpoint``).
+    """
     validate_day(dt)
     rows = df.where(F.col("dt") == F.lit(dt)).drop("dt")
     rows.write.mode("overwrite").parquet(f"{root}/dt={dt}")

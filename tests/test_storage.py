@@ -266,10 +266,10 @@ def test_backfill_rerun_clears_days_that_now_yield_nothing(spark, tmp_root):
 def test_jobs_over_staged_inputs(spark, data_root, tmp_root):
     root = f"{tmp_root}/layer"
     write_days(log_df(spark, [event("a", f"{D1} 10:00:00", "x", dt=D1)] + [event("b", f"{D2} 10:00:00", "y", dt=D2)] * 3), root)
-    after = jobs.layer_day_overwrite(spark, root)
-    assert sorted((r.dt, r.user_id) for r in after.collect()) == [(D1, "a"), (D2, "b")]
-    again = jobs.layer_day_overwrite(spark, root)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, after.collect()))
+    after = sorted(map(tuple, jobs.layer_day_overwrite(spark, root).collect()))
+    assert [(r[6], r[0]) for r in after] == [(D1, "a"), (D2, "b")]
+    again = sorted(map(tuple, jobs.layer_day_overwrite(spark, root).collect()))
+    assert again == after
 
     served = ServedTable(path=f"{tmp_root}/served")
     append_served(served_sample(spark), served)
