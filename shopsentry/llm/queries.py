@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsentry.llm import decontamination, language_id, packing, secret_scan, simhash
+from shopsentry.llm import decontamination, fingerprints, language_id, packing, repeats, secret_scan, sharding, simhash, token_counts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,44 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 4096 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), packing.tokenizer_file())
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents in 24 shards of nearly equal size."""
+    placed = sharding.shard_by_size(_table(spark, tables_dir, "documents"), 24)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes or more
+    that also occur elsewhere.
+    """
+    left = repeats.remove_repeats(_table(spark, tables_dir, "documents"), length=400, keep_first=False)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with likenesses."""
+    return fingerprints.compare_with_next(_table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and tokens of every document."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, token_counts.ranked_scores())
