@@ -9,6 +9,10 @@ from pyspark.sql import types as T
 from shopsentry.schemas import COUNTER_PREFIX
 
 
+# Only what the JSON standard allows: no single quotes, no NaN or Infinity.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def utf8_text(value: Column | str) -> Column:
     """Bytes as UTF-8 text, each invalid byte sequence becoming U+FFFD."""
     c = F.col(value) if isinstance(value, str) else value
@@ -25,7 +29,7 @@ def parse_object(text: Column | str, schema: T.StructType) -> Column:
     every field.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, schema, {"mode": "PERMISSIVE"})
+    return F.from_json(c, schema, STRICT_JSON)
 
 
 def counter_key(event_type: Column | str, prefix: str = COUNTER_PREFIX) -> Column:

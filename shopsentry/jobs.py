@@ -25,6 +25,7 @@ from shopsentry.functions.times import utc_day
 from shopsentry.operators import counts as counts_ops
 from shopsentry.operators.burst import burst_alerts
 from shopsentry.operators.burst import burst_window_matches as burst_runs
+from shopsentry.functions.decode import utf8_text
 from shopsentry.operators.clean import clean_events
 from shopsentry.operators.dashboard import (
     alert_summary as summarize_alerts,
@@ -34,6 +35,8 @@ from shopsentry.operators.dashboard import (
     risk_distribution,
     traffic_kpis as traffic_figures,
 )
+from shopsentry.operators import review
+from shopsentry.operators.burst import burst_users
 from shopsentry.operators.location import location_alerts
 from shopsentry.operators.profile import approx_user_profile as approx_profile
 from shopsentry.operators.profile import user_profile
@@ -42,12 +45,13 @@ from shopsentry.plans.backfill import clean_backfill, combined_blacklist, run_ba
 from shopsentry.plans.daily import Warehouse, run_daily, run_daily_from_landing
 from shopsentry.plans.stream_blacklist import stream_to_blacklist as land_and_flag
 from shopsentry.schemas import ALERT_SCHEMA, LOG_SCHEMA, PROFILE_SCHEMA
-from shopsentry.session import ensure_checkpoint_dir, listed_days, validate_day, work_folder
-from shopsentry.sources.counters import read_counters
+from shopsentry.session import ensure_checkpoint_dir, listed_days, stored, validate_day, work_folder
+from shopsentry.sources.counters import COUNTER_SCHEMA, compact_store, read_counters
 from shopsentry.sources.layers import read_layer, write_day, write_days
 from shopsentry.sources.messages import file_records, read_records
-from shopsentry.sources.raw import attach_day, define_raw_table, read_landed, read_raw, recover_days
+from shopsentry.sources.raw import attach_day, define_raw_table, line_events, parse_json_lines, read_landed, read_raw, recover_days
 from shopsentry.sources.served import ServedTable, export_alerts, read_served
+from shopsentry.streaming.bursts import read_live_alerts, store_live_alerts
 from shopsentry.streaming.landing import land_records, read_landed_lines
 from shopsentry.streaming.monitor import decode_events, monitor, read_type_counts, store_type_counts
 from shopsentry.streaming.rates import read_event_rates, store_event_rates
@@ -198,15 +202,14 @@ def location_change_alerts(spark: SparkSession, tables_dir: str, max_seconds: in
 def combined_daily_blacklist(spark: SparkSession, tables_dir: str, check_time=None) -> DataFrame:
     """Alerts of both rules for every day."""
     log = risk_log(spark, tables_dir)
-    return combined_blacklist(clean_events(log), check_time=_stamp(log, check_time))
+    return combined_blacklist(stored(clean_events(log), "clean"), check_time=_stamp(log, check_time))
 
 
-def stage_row_counts(spark: SparkSession, tables_dir: str, check_time=None) -> DataFrame:
+def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per day at each stage: raw, with_user, clean, profile, alert."""
     log = risk_log(spark, tables_dir)
-    clean = clean_events(log)
-    alerts = burst_alerts(clean, check_time=_stamp(log, check_time))
-    return counts_ops.stage_counts(log, clean, alerts)
+    clean = stored(clean_events(log), "clean")
+    return counts_ops.stage_counts(log, clean, burst_users(clean))
 
 
 def daily_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,7 +233,7 @@ def layer_day_read(spark: SparkSession, tables_dir: str, dt: str | None = None,
     log = risk_log(spark, tables_dir)
     dt = validate_day(dt) if dt else latest_day(log)
     wh = _warehouse(spark, "layer_day_read", warehouse)
-    write_days(clean_events(log), wh.clean)
+    write_days(clean_events(log), wh.clean, rebalance=True)
     return read_layer(spark, wh.clean, LOG_SCHEMA, dt)
 
 
@@ -298,7 +301,7 @@ def blacklist_export_skip_existing(spark: SparkSession, tables_dir: str, served:
     log = risk_log(spark, tables_dir)
     dt = validate_day(dt) if dt else latest_day(log)
     check_time = check_time if check_time is not None else nominal_run_time(dt)
-    candidates = combined_blacklist(clean_events(log.where(F.col("dt") == dt)), check_time=check_time)
+    candidates = combined_blacklist(stored(clean_events(log.where(F.col("dt") == dt)), "clean"), check_time=check_time)
     return export_alerts(candidates, served, skip_existing=True, days=[dt])
 
 
@@ -426,6 +429,98 @@ def stream_to_blacklist(spark: SparkSession, tables_dir: str, check_time=None,
 
 # ---- DuckDB references of the jobs, over views named after the tables --------
 
+# ---- review of flagged accounts ----------------------------------------------
+
+
+def location_change_pairs(spark: SparkSession, tables_dir: str, max_seconds: int = 300) -> DataFrame:
+    """The address changes behind the location alerts, all days."""
+    return review.location_change_pairs(clean_events(risk_log(spark, tables_dir)), max_seconds)
+
+
+def daily_alert_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users flagged by both rules on a day, with the evidence of each."""
+    clean = stored(clean_events(risk_log(spark, tables_dir)), "clean")
+    return review.alert_overlap(burst_runs(clean), review.location_change_pairs(clean))
+
+
+def served_alert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The served alerts, repeated and renewed exports folded to one row."""
+    return review.latest_per_alert(served_history(spark, tables_dir))
+
+
+def flagged_account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account flagged in the served table or the present log, with its
+    alert days and activity."""
+    clean = stored(clean_events(risk_log(spark, tables_dir)), "clean")
+    alerts = combined_blacklist(clean).select("user_id", "dt", "risk_type")
+    return review.account_history(
+        served_history(spark, tables_dir).select("user_id", "dt", "risk_type").union(alerts), user_profile(clean)
+    )
+
+
+def _message_events(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    records = read_records(spark, table_path(tables_dir, name))
+    return parse_json_lines(records.select(utf8_text("value").alias("value")))
+
+
+def device_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts tied together by devices in the log and a sale's stream."""
+    pair = ["user_id", "device_id"]
+    return review.device_rings(
+        risk_log(spark, tables_dir).select(*pair).union(_message_events(spark, tables_dir, "sale_messages").select(*pair))
+    )
+
+
+def rejected_line_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Landed lines without any event of a user, stored by day for inspection."""
+    root = root or work_folder(spark, "rejected_line_quarantine")
+    lines = spark.read.parquet(table_path(tables_dir, "log_lines"))
+    lost = lines.where(~F.exists(line_events(F.col("line")), lambda e: e["user_id"].isNotNull()))
+    columns = ["dt", "file_name", "line_no", "line"]
+    write_days(lost.select(*columns), f"{root}/rejected", rebalance=True)
+    return spark.read.schema(lines.select(*columns).schema).parquet(f"{root}/rejected").select(*columns)
+
+
+def counter_store_compaction(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Fold the monitor's counter store to one value per key in a new store,
+    with which the monitor can go on; returns the new store."""
+    root = root or work_folder(spark, "counter_store_compaction")
+    realtime_monitor_job(spark, tables_dir, root)
+    compact_store(spark, f"{root}/counters", f"{root}/compacted", COUNTER_SCHEMA, ["counter_key"], "counter_value")
+    return read_counters(spark, f"{root}/compacted")
+
+
+def live_burst_alerts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Burst alerts raised from a sale's event stream, as last published."""
+    root = root or work_folder(spark, "live_burst_alerts")
+    sale = file_records(spark, table_path(tables_dir, "sale_messages"))
+    store_live_alerts(sale, f"{root}/alerts", f"{root}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    return read_live_alerts(spark, f"{root}/alerts")
+
+
+def live_alert_reconciliation(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Alerts per account from the live stream and from the daily blacklist
+    over the same records."""
+    root = root or work_folder(spark, "live_alert_reconciliation")
+    sale = file_records(spark, table_path(tables_dir, "sale_messages"))
+    daily = land_and_flag(spark, sale, f"{root}/landing", f"{root}/landing-checkpoint", Warehouse(f"{root}/warehouse"))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    live = live_burst_alerts(spark, tables_dir, f"{root}/live").select("user_id", one.alias("live"), none.alias("daily"))
+    both = live.union(daily.select("user_id", none, one))
+    return both.groupBy("user_id").agg(F.sum("live").alias("live_alerts"), F.sum("daily").alias("daily_alerts"))
+
+
+def traffic_reconciliation(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Events per type as the live counters and as the landed files have them."""
+    root = root or work_folder(spark, "traffic_reconciliation")
+    live = stream_type_counts(spark, tables_dir, f"{root}/live")
+    landed = parse_json_lines(stream_landing_job(spark, tables_dir, f"{root}/landed"), "line")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    count = next(c for c in live.columns if c != "event_type")
+    both = live.select("event_type", F.col(count).alias("live"), none.alias("landed")).union(landed.select("event_type", none, one))
+    return both.groupBy("event_type").agg(F.sum("live").alias("live_count"), F.sum("landed").alias("landed_count"))
+
+
 LATEST_DAY_SQL = "(SELECT max(dt) FROM risk_log)"
 NOMINAL_RUN_TIME_SQL = "(SELECT CAST(CAST(max(dt) AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) FROM risk_log)"
 

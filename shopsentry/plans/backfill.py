@@ -23,17 +23,16 @@ from shopsentry.sources.layers import read_layer, replace_days
 
 
 def clean_backfill(
-    spark: SparkSession, raw: DataFrame, warehouse: Warehouse, rebalance: bool = False
+    spark: SparkSession, raw: DataFrame, warehouse: Warehouse, rebalance: bool = True
 ) -> DataFrame:
     """Clean all days of ``raw`` into the clean layer; returns the layer.
 
     The dedup shuffle is hashed on all event keys with a map-side partial
     step, which keeps any hot key or pile of copies from landing on one
-    reducer; every reducer then writes a file for each day it holds. With
-    ``rebalance`` the clean rows are regrouped by day first (one more
-    shuffle of the clean log) so each day is written as files of the
-    advisory size, worth it for long backfills on file systems that suffer
-    from many small files.
+    reducer. The clean rows are then regrouped by day, which adaptive
+    execution splits and merges to files of the advisory size. Without
+    ``rebalance`` that shuffle is saved, and every reducer writes a file for
+    each day it holds.
     """
     return run_backfill(spark, raw, warehouse, profile=False, alerts=False, rebalance=rebalance)["clean"]
 
@@ -72,7 +71,7 @@ def run_backfill(
     check_time: datetime | Column | None = None,
     profile: bool = True,
     alerts: bool = True,
-    rebalance: bool = False,
+    rebalance: bool = True,
 ) -> dict[str, DataFrame]:
     """Clean every day of ``raw``, then profile and flag it; returns the
     stored layers by name (``clean``, ``profile``, ``alerts``).

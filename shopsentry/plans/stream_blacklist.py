@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from shopsentry.plans.backfill import run_backfill
 from shopsentry.plans.daily import Warehouse
-from shopsentry.sources.raw import read_landed
-from shopsentry.streaming.landing import land_records
+from shopsentry.sources.raw import parse_json_lines
+from shopsentry.streaming.landing import land_records, read_landed_lines
 
 
 def stream_to_blacklist(
@@ -29,5 +29,6 @@ def stream_to_blacklist(
     """Land all available records, then clean and flag every landed day."""
     query = land_records(records, landing_root, checkpoint, trigger={"availableNow": True})
     query.awaitTermination()
-    layers = run_backfill(spark, read_landed(spark, landing_root), warehouse, check_time, profile=False)
+    landed = parse_json_lines(read_landed_lines(spark, landing_root), "line")
+    layers = run_backfill(spark, landed, warehouse, check_time, profile=False)
     return layers["alerts"]

@@ -1,35 +1,43 @@
 """Day-partitioned Parquet layers: clean log, profiles, blacklist.
 
-Each layer has one root with a ``dt=<day>`` folder per day. A day is
-replaced by overwriting its own folder, which also clears it when the new
-rows are empty; other days are never touched. A multi-day write uses
-dynamic partition overwrite, replacing exactly the days it carries. Reads
+Each layer has one root with a ``dt=<day>`` folder per day. Writes use
+dynamic partition overwrite: new files are staged first and take the place of
+exactly the days they hold once the job has succeeded, so a failed rerun
+leaves the old day readable. A day without new rows is cleared. Reads
 apply the layer's fixed schema, so ``dt`` stays text, and a filter on ``dt``
 prunes every other day's folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsentry.session import observed, path_exists, sql_string, validate_day
+from shopsentry.session import listed_days, observed, path_exists, sql_string, validate_day
 
 
 def write_day(df: DataFrame, root: str, dt: str) -> None:
     """Replace day ``dt`` of the layer at ``root`` with the rows of ``df``
     whose ``dt`` is that day; no rows leaves the day empty.
 
-    The day's old files are removed before the new ones are written, so rows
-    derived from that same day must be materialized first (for example with
-    ``DataFrame.checkpoint``).
+    The old files stay until the new ones are complete.
     """
     validate_day(dt)
-    rows = df.where(F.col("dt") == F.lit(dt)).drop("dt")
-    rows.write.mode("overwrite").parquet(f"{root}/dt={dt}")
+    written = Observation("written_rows")
+    rows = df.where(F.col("dt") == F.lit(dt))
+    write_days(rows.observe(written, F.count(F.lit(1)).alias("rows")), root)
+    if not observed(written).get("rows"):
+        _clear_days(df, root, [dt])
+
+
+def _clear_days(df: DataFrame, root: str, days: Iterable[str]) -> None:
+    """Leave ``days`` empty; days that were never written need no work."""
+    held = set(listed_days(df.sparkSession, root))
+    for day in sorted(held.intersection(days)):
+        df.drop("dt").limit(0).write.mode("overwrite").parquet(f"{root}/dt={day}")
 
 
 def write_days(df: DataFrame, root: str, rebalance: bool = False) -> None:
@@ -75,8 +83,7 @@ def replace_days(
     derived = derive(source)
     write_days(derived.observe(output_obs, F.collect_set("dt").alias("days")), root, rebalance)
     covered = set(days) if days is not None else _observed_days(source_obs)
-    for day in sorted(covered - _observed_days(output_obs)):
-        write_day(derived.limit(0), root, day)
+    _clear_days(derived, root, covered - _observed_days(output_obs))
     return covered
 
 

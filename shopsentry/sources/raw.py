@@ -13,39 +13,49 @@ the folder's day as text, and filters on it prune folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsentry.functions.decode import STRICT_JSON
 from shopsentry.schemas import EVENT_FIELDS, EVENT_SCHEMA, LANDED_SCHEMA, LOG_SCHEMA
 from shopsentry.session import path_exists, sql_string, validate_day
 
-# An optional byte-order mark, then JSON white space, before a line's value.
-_LEAD = "^\ufeff?[ \t\r\n]*"
+# What may come before a line's value: the mark that opens a record landed
+# from a stream, a byte-order mark, and JSON white space.
+_LEAD = "^\x1e?\ufeff?[ \t\r\n\x1e]*"
 
 
-def parse_json_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """The six event fields of each JSON line, other columns carried along.
-
-    Built from ``from_json`` and higher-order functions only: one explode per
-    line, so the work stays in the scan's stage.
-    """
-    line = F.col(value)
+def line_events(line: Column) -> Column:
+    """The events of a JSON line as an array of the six fields."""
     # Most lines start with their value; only the others need the regex.
     body = F.when(
-        F.substring(line, 1, 1).isin("\ufeff", " ", "\t", "\r", "\n"), F.regexp_replace(line, _LEAD, "")
+        F.substring(line, 1, 1).isin("\x1e", "\ufeff", " ", "\t", "\r", "\n"), F.regexp_replace(line, _LEAD, "")
     ).otherwise(line)
-    elements = F.from_json(body, "array<string>")
-    objects = F.filter(elements, lambda e: F.startswith(e, F.lit("{")))
-    parsed_objects = F.transform(objects, lambda e: F.from_json(e, EVENT_SCHEMA))
+    elements = F.from_json(body, "array<string>", STRICT_JSON)
+    # A string element may hold the text of an object; only its type tells.
+    kinds = F.transform(F.try_parse_json(body).cast("array<variant>"), F.schema_of_variant)
+    objects = F.filter(
+        elements,
+        lambda e, i: F.startswith(e, F.lit("{")) & F.coalesce(F.startswith(F.get(kinds, i), F.lit("OBJECT")), F.lit(True)),
+    )
+    parsed_objects = F.transform(objects, lambda e: F.from_json(e, EVENT_SCHEMA, STRICT_JSON))
     nothing = F.struct(*[F.lit(None).cast("string").alias(c) for c in EVENT_FIELDS])
-    rows = (
+    return (
         F.when(body == "", F.array().cast(f"array<{EVENT_SCHEMA.simpleString()}>"))
         .when(F.startswith(body, F.lit("[")) & elements.isNotNull(), parsed_objects)
         .when(F.startswith(body, F.lit("[")), F.array(nothing))
-        .otherwise(F.array(F.coalesce(F.from_json(body, EVENT_SCHEMA), nothing)))
+        .otherwise(F.array(F.coalesce(F.from_json(body, EVENT_SCHEMA, STRICT_JSON), nothing)))
     )
+
+
+def parse_json_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """The six event fields of each JSON line, other columns carried along.
+
+    Built from ``from_json`` and higher-order functions only: one explode per
+    line, so the work stays in the scan's stage.
+    """
     others = [c for c in lines.columns if c != value]
-    exploded = lines.select(*others, F.explode(rows).alias("_event"))
+    exploded = lines.select(*others, F.explode(line_events(F.col(value))).alias("_event"))
     return exploded.select(*[F.col(f"_event.{c}").alias(c) for c in EVENT_FIELDS], *others)
 
 

@@ -68,9 +68,9 @@ def append_served(rows: DataFrame, served: ServedTable) -> None:
     if served.path is not None:
         rows.write.mode("append").partitionBy("dt").parquet(served.path)
     else:
-        props = {"createTableColumnTypes": ", ".join(f"{f.name} VARCHAR(255)" for f in SERVED_SCHEMA.fields)}
-        props.update(served.properties)
-        rows.write.jdbc(served.jdbc_url, served.jdbc_table, mode="append", properties=props)
+        # A new table gets the database's unbounded text type, unless the
+        # caller's properties name others in createTableColumnTypes.
+        rows.write.jdbc(served.jdbc_url, served.jdbc_table, mode="append", properties=dict(served.properties))
 
 
 def export_alerts(

@@ -1,7 +1,7 @@
 """Landing the event stream as raw JSON text, one folder per arrival day.
 
-Each record becomes one line, its value decoded as UTF-8 with invalid bytes
-replaced, under ``dt=<UTC day of the record's timestamp>``. The day comes
+Each record becomes one text record, its value decoded as UTF-8 with invalid
+bytes replaced, under ``dt=<UTC day of the record's timestamp>``. The day comes
 from arrival, never from the event time inside the payload. Spark's file
 sink records committed files in ``_spark_metadata`` and the source's
 progress in the checkpoint, so after a restart no record is lost or landed
@@ -19,6 +19,13 @@ from shopsentry.functions.times import utc_day
 from shopsentry.schemas import LANDED_SCHEMA
 
 
+# A value may hold line breaks or start with a byte-order mark, which text
+# readers split at or drop. So each value stands between two marks that JSON
+# text cannot contain; a value on one line still fills exactly one line.
+MARK = "\x1e"
+RECORD_END = MARK + "\n"
+
+
 def landing_lines(records: DataFrame) -> DataFrame:
     """``value, dt``: the text line and arrival day of each record."""
     return records.select(utf8_text("value").alias("value"), utc_day("timestamp").alias("dt"))
@@ -29,7 +36,9 @@ def land_records(records: DataFrame, path: str, checkpoint: str,
     """Write the stream as text files under ``path/dt=<day>/``."""
     writer = (
         landing_lines(records)
+        .withColumn("value", F.concat(F.lit(MARK), "value"))
         .writeStream.format("text")
+        .option("lineSep", RECORD_END)
         .partitionBy("dt")
         .option("checkpointLocation", checkpoint)
     )
@@ -40,5 +49,5 @@ def land_records(records: DataFrame, path: str, checkpoint: str,
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """``dt, line`` of every landed line, committed files only."""
-    landed = spark.read.schema(LANDED_SCHEMA).format("text").load(path)
-    return landed.select("dt", F.col("value").alias("line"))
+    landed = spark.read.schema(LANDED_SCHEMA).format("text").option("lineSep", RECORD_END).load(path)
+    return landed.select("dt", F.substring("value", 2, 2**31 - 1).alias("line"))

@@ -123,12 +123,12 @@ def abuser_rows():
     """Two abusive accounts made up for the test (addresses included), each
     batch repeated three times as a collector resending would."""
     geo = [
-        ("u_hacker_geo_001", f"{DAY} 10:00:00", "login", "110.242.68.3", "device_hacker_1", "", DAY),
-        ("u_hacker_geo_001", f"{DAY} 10:05:00", "pay", "113.108.81.6", "device_hacker_1", "goods_888", DAY),
+        ("u_traveller", f"{DAY} 10:00:00", "login", "192.0.2.17", "phone_a", "", DAY),
+        ("u_traveller", f"{DAY} 10:05:00", "pay", "198.51.100.44", "phone_a", "goods_31", DAY),
     ]
     speed = [
-        ("u_hacker_speed_002", f"{DAY} 12:00:00", "get_coupon", "192.168.1.100", "device_hacker_2",
-         f"coupon_hack_{i}", DAY)
+        ("u_coupon_script", f"{DAY} 12:00:00", "get_coupon", "192.0.2.200", "script_b",
+         f"coupon_spring_{i}", DAY)
         for i in range(10)
     ]
     return (geo + speed) * 3
@@ -138,12 +138,12 @@ def test_two_abusive_accounts(spark):
     clean = clean_events(log_df(spark, abuser_rows()))
     assert clean.count() == 12
     prof = {r.user_id: r for r in user_profile(clean).collect()}
-    geo, speed = prof["u_hacker_geo_001"], prof["u_hacker_speed_002"]
+    geo, speed = prof["u_traveller"], prof["u_coupon_script"]
     assert (geo.total_actions, geo.unique_ip_count) == (2, 2)
     assert (geo.first_active_time, geo.last_active_time) == (f"{DAY} 10:00:00", f"{DAY} 10:05:00")
     assert (speed.total_actions, speed.unique_ip_count) == (10, 1)
-    assert {r.user_id for r in burst_alerts(clean).collect()} == {"u_hacker_speed_002"}
-    assert {r.user_id for r in location_alerts(clean).collect()} == {"u_hacker_geo_001"}
+    assert {r.user_id for r in burst_alerts(clean).collect()} == {"u_coupon_script"}
+    assert {r.user_id for r in location_alerts(clean).collect()} == {"u_traveller"}
 
 
 def test_location_window_bounds(spark):
