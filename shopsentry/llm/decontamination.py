@@ -37,6 +37,8 @@ def _symbols(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     word = (kind == LETTER) | (kind == NUMBER)
     keep = word.copy()
     keep[1:] |= word[:-1]
+    rows = bounds[:-1][np.diff(bounds) > 0]
+    keep[rows] = word[rows]  # what ended the row before doesn't count
     at = np.flatnonzero(keep)
     return np.where(word, lower[points], 32)[at], np.searchsorted(at, bounds), at, bounds
 

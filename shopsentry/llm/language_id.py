@@ -36,6 +36,8 @@ def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray], np.n
     letter = kind[points] == LETTER
     keep = letter.copy()
     keep[1:] |= letter[:-1]
+    rows = bounds[:-1][np.diff(bounds) > 0]
+    keep[rows] = letter[rows]  # what ended the row before doesn't count
     symbols = np.where(letter, lower[points], 32)[keep].astype(np.uint64)
     first = np.concatenate([[0], np.cumsum(keep)])[bounds]
     starts = first[:-1][np.diff(first) > 0]

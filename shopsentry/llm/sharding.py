@@ -87,10 +87,10 @@ def shard_cuts(keys: DataFrame, shards: int) -> tuple[list[int], list[int]]:
     cases = [F.struct(F.lit(k).alias("range"), F.lit(j).alias("shard"), F.lit(goal - before[k]).alias("goal")) for j, k, goal in goals]
     if not cases:
         return bounds, []
-    listed = keys.sparkSession.range(1).select(F.explode(F.array(*cases)).alias("g")).select("g.*")
     whole = F.col("to") - F.col("from") <= WHOLE_SHARE * total / shards
     past = F.when(whole, F.col("from") + F.col("to") >= 2 * F.col("goal")).otherwise(F.col("end") > F.col("goal"))
-    found = rows.join(F.broadcast(listed), "range").where(past).groupBy("shard").agg(F.min(F.when(whole, F.col("first")).otherwise(F.col("key"))).alias("key"))
+    own = F.explode(F.filter(F.array(*cases), lambda g: g["range"] == F.col("range")))
+    found = rows.select("*", own.alias("case")).withColumns({"goal": F.col("case.goal"), "shard": F.col("case.shard")}).where(past).groupBy("shard").agg(F.min(F.when(whole, F.col("first")).otherwise(F.col("key"))).alias("key"))
     cuts = {r["shard"]: r["key"] for r in found.collect()}
     for j, k, _ in goals:  # past the last text of its range: the next range begins the shard
         cuts.setdefault(j, bounds[k] if k < len(bounds) else (1 << 63) - 1)
