@@ -11,6 +11,7 @@ likeness of two fingerprints corrects for that.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsentry.llm.blocks import mix, prefix_hash, stretch_hash, text_blocks, words
+from shopsentry.llm.sharding import range_of
 
 SHINGLE = 5
 BINS = 512
@@ -106,14 +108,15 @@ def compare_with_next(docs: DataFrame, id: str = "doc_id", text: str = "text", p
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     points = [k / parts for k in range(1, parts)] or [0.5]
     cuts = sorted(set(rows.agg(F.percentile_approx("id", points, 10_000)).first()[0] or []))
-    listed = F.array(*(F.lit(c) for c in cuts)) if cuts else F.array().cast("array<bigint>")
     # Parts count downwards in id, so that they follow one another in order.
-    part = F.when(F.col("id").isNull(), F.lit(len(cuts) + 1)).otherwise(F.size(F.filter(listed, lambda c: c >= F.col("id"))))
+    part = F.when(F.col("id").isNull(), F.lit(len(cuts) + 1)).otherwise(F.lit(len(cuts)) - range_of(F.col("id"), cuts))
     ranged = rows.withColumn("part", part)
     heads = sorted((r["part"], r["head"]) for r in ranged.groupBy("part").agg(F.max("id").alias("head")).collect())
-    also = F.lit(None).cast("int")
+    head_of, before = [None] * (len(cuts) + 2), [None] * (len(cuts) + 2)
     for k, (own, head) in enumerate(heads):
-        also = F.when((F.col("part") == own) & F.col("id").eqNullSafe(F.lit(head)), heads[k - 1][0]).otherwise(also)
+        head_of[own], before[own] = head, heads[k - 1][0]
+    listed = lambda values, kind: F.get(F.from_json(F.lit(json.dumps(values)), f"array<{kind}>"), F.col("part"))
+    also = F.when(F.col("id").eqNullSafe(listed(head_of, "bigint")), listed(before, "int"))
     guest = F.when(also.isNotNull(), F.array(F.struct(also.alias("to"), F.lit(True).alias("guest")))).otherwise(F.array())
     sent = ranged.select("id", "text", F.explode(F.concat(F.array(F.struct(F.col("part").alias("to"), F.lit(False).alias("guest"))), guest)).alias("p"))
     ordered = sent.select("p.to", "p.guest", "id", "text").repartition(len(heads) or 1, "to").sortWithinPartitions(

@@ -35,7 +35,7 @@ def _key(text: Column, id: Column) -> Column:
     return F.xxhash64(text).bitwiseAND(~low).bitwiseOR(F.xxhash64(id, text).bitwiseAND(low))
 
 
-def _range_of(key: Column, bounds: list[int]) -> Column:
+def range_of(key: Column, bounds: list[int]) -> Column:
     """Number of ``bounds`` (ascending) up to ``key``, by binary search."""
     if not bounds:
         return F.lit(0)
@@ -66,7 +66,7 @@ def shard_cuts(keys: DataFrame, shards: int) -> tuple[list[int], list[int]]:
         so_far += n
     bounds = sorted(set(bounds))
 
-    ranged = keys.withColumn("range", _range_of(F.col("key"), bounds))
+    ranged = keys.withColumn("range", range_of(F.col("key"), bounds))
     sizes = {r["range"]: r["size"] for r in ranged.groupBy("range").agg(F.sum("size").alias("size")).collect()}
     before, so_far = {}, 0
     for k in sorted(sizes):
@@ -111,7 +111,7 @@ def shard_by_size(docs: DataFrame, shards: int, id: str = "doc_id", text: str =
     key = _key(value, F.col(f"`{id}`"))
     keys = stored(docs.select(key.alias("key"), (F.octet_length(value) + 8).cast("bigint").alias("size")), "keys")
     bounds, cuts = shard_cuts(keys, shards)
-    counts = {r["range"]: r["count"] for r in keys.groupBy(_range_of(F.col("key"), bounds).alias("range")).count().collect()}
+    counts = {r["range"]: r["count"] for r in keys.groupBy(range_of(F.col("key"), bounds).alias("range")).count().collect()}
     # The first range of each shard starts at slot 0.
     first, so_far, shard = [], 0, 0
     for k in range(len(bounds) + 1):
@@ -122,7 +122,7 @@ def shard_by_size(docs: DataFrame, shards: int, id: str = "doc_id", text: str =
         so_far += counts.get(k, 0)
     places = F.split(F.lit(",".join(str(n) for n, _ in first)), ",").cast("array<bigint>")
     owners = F.split(F.lit(",".join(str(s) for _, s in first)), ",").cast("array<int>")
-    ranged = docs.drop("shard", "slot").withColumn("__key", key).withColumn("__range", _range_of(F.col("__key"), bounds))
+    ranged = docs.drop("shard", "slot").withColumn("__key", key).withColumn("__range", range_of(F.col("__key"), bounds))
     order = Window.partitionBy("__range").orderBy("__key", id)
     placed = ranged.withColumn("slot", F.row_number().over(order) - 1 + F.get(places, F.col("__range")))
     return placed.withColumn("shard", F.get(owners, F.col("__range"))).drop("__key", "__range")
