@@ -310,8 +310,7 @@ def layer_day_overwrite(spark: SparkSession, layer_root: str, dt: str | None = N
     rows and return the whole layer as it reads back.
 
     The replacement is read from the folder it replaces, so it is
-    checkpointed to the shared folder first: overwriting removes the old
-    files before the new ones are written.
+    checkpointed to the shared folder first.
     """
     layer = read_layer(spark, layer_root, LOG_SCHEMA)
     dt = validate_day(dt) if dt else latest_day(layer)

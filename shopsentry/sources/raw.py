@@ -20,9 +20,9 @@ from shopsentry.functions.decode import STRICT_JSON
 from shopsentry.schemas import EVENT_FIELDS, EVENT_SCHEMA, LANDED_SCHEMA, LOG_SCHEMA
 from shopsentry.session import path_exists, sql_string, validate_day
 
-# What may come before a line's value: the mark that opens a record landed
+# What may come before a line's value: the marks around a record landed
 # from a stream, a byte-order mark, and JSON white space.
-_LEAD = "^\x1e?\ufeff?[ \t\r\n\x1e]*"
+_LEAD = "^\x1e?\ufeff?[ \t\r\n\x1f]*"
 
 
 def line_events(line: Column) -> Column:

@@ -23,7 +23,7 @@ from shopsentry.schemas import LANDED_SCHEMA
 # readers split at or drop. So each value stands between two marks that JSON
 # text cannot contain; a value on one line still fills exactly one line.
 MARK = "\x1e"
-RECORD_END = MARK + "\n"
+RECORD_END = "\x1f\n"
 
 
 def landing_lines(records: DataFrame) -> DataFrame:
