@@ -265,8 +265,12 @@ def attach_latest_landed_day(spark: SparkSession, table: str, landing_root: str)
 
 def daily_batch_from_landing(spark: SparkSession, table: str, landing_root: str,
                              warehouse: Warehouse, dt: str | None = None, check_time=None) -> DataFrame:
-    """Run the newest landed day (or ``dt``) end to end from the landing folder."""
-    define_raw_table(spark, table, landing_root)
+    """Run the newest landed day (or ``dt``) end to end from the landing folder.
+
+    The raw table is defined by the first run and keeps the days of earlier ones.
+    """
+    if not spark.catalog.tableExists(table):
+        define_raw_table(spark, table, landing_root)
     dt = validate_day(dt) if dt else latest_landed_day(spark, landing_root)
     check_time = check_time if check_time is not None else nominal_run_time(dt)
     return run_daily_from_landing(spark, table, landing_root, dt, warehouse, check_time=check_time)

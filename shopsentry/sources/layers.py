@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsentry.session import listed_days, observed, path_exists, sql_string, validate_day
+from shopsentry.session import full_path, listed_days, observed, path_exists, sql_string, validate_day
 
 
 def write_day(df: DataFrame, root: str, dt: str) -> None:
@@ -116,6 +116,6 @@ def register_layer(spark: SparkSession, table: str, root: str, schema: T.StructT
     cols = ",\n  ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} (\n  {cols}\n) USING parquet PARTITIONED BY (dt) "
-        f"LOCATION {sql_string(root)}"
+        f"LOCATION {sql_string(full_path(spark, root))}"
     )
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")

@@ -15,6 +15,12 @@ from shopsentry.schemas import RECORD_SCHEMA
 from shopsentry.session import is_file
 
 
+def kafka_options(servers: str, topic: str, starting: str = "latest", options: dict | None = None) -> dict[str, str]:
+    """Settings of the Kafka source for one topic; ``options`` come on top."""
+    own = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting}
+    return own | {k: str(v) for k, v in (options or {}).items()}
+
+
 def kafka_records(
     spark: SparkSession,
     servers: str,
@@ -23,15 +29,7 @@ def kafka_records(
     options: dict | None = None,
 ) -> DataFrame:
     """Streaming records of one Kafka topic (needs the Kafka connector)."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting)
-    )
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load()
+    return spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting, options)).load()
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopsentry.functions.decode import STRICT_JSON
 from shopsentry.schemas import EVENT_FIELDS, EVENT_SCHEMA, LANDED_SCHEMA, LOG_SCHEMA
-from shopsentry.session import path_exists, sql_string, validate_day
+from shopsentry.session import full_path, path_exists, sql_string, validate_day
 
 # What may come before a line's value: the marks around a record landed
 # from a stream, a byte-order mark, and JSON white space.
@@ -83,7 +83,7 @@ def define_raw_table(
 )
 USING text
 PARTITIONED BY (dt)
-LOCATION {sql_string(location)}
+LOCATION {sql_string(full_path(spark, location))}
 COMMENT {sql_string(comment)}"""
     )
     return spark.table(table)
@@ -99,7 +99,8 @@ def attach_day(spark: SparkSession, table: str, dt: str, location: str) -> None:
     if not path_exists(spark, location):
         raise FileNotFoundError(f"landed folder for day {dt} does not exist: {location}")
     spark.sql(
-        f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt = '{dt}') LOCATION {sql_string(location)}"
+        f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt = '{dt}') "
+        f"LOCATION {sql_string(full_path(spark, location))}"
     )
 
 

@@ -18,20 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsentry.functions.times import timestamp_text
-from shopsentry.schemas import SERVED_SCHEMA
-from shopsentry.session import ensure_checkpoint_dir, path_exists
+from shopsentry.schemas import DASHBOARD_LIMIT, SERVED_SCHEMA
+from shopsentry.session import ensure_checkpoint_dir, path_exists, validate_day
 
 ALERT_KEY = ("dt", "user_id", "risk_type")
 
 
 @dataclass(frozen=True)
 class ServedTable:
-    """Where the served alerts live: a Parquet ``path`` or a JDBC table."""
+    """Where the served alerts live: a Parquet ``path`` or a JDBC table.
+
+    ``splits`` are SQL conditions that together cover every row once; a read
+    of the whole JDBC table opens one connection for each, and a single one
+    without them.
+    """
 
     path: str | None = None
     jdbc_url: str | None = None
     jdbc_table: str | None = None
     properties: dict = field(default_factory=dict)
+    splits: tuple[str, ...] = ()
 
     def __post_init__(self):
         if (self.path is None) == (self.jdbc_url is None):
@@ -40,6 +46,33 @@ class ServedTable:
             raise ValueError("a JDBC served table needs jdbc_table")
 
 
+def day_conditions(days: Sequence[str]) -> list[str]:
+    """One SQL condition per day, each read over a connection of its own."""
+    return [f"dt = '{validate_day(day)}'" for day in sorted(set(days))]
+
+
+def newest_query(table: str, limit: int = DASHBOARD_LIMIT) -> str:
+    """SQL for the newest served rows in the order of the dashboard's list, so
+    that a database sorts and cuts them itself. NULLs come last."""
+    return (
+        f"SELECT user_id, risk_type, check_time, dt FROM {table} "
+        "ORDER BY CASE WHEN check_time IS NULL THEN 1 ELSE 0 END, check_time DESC, "
+        "CASE WHEN dt IS NULL THEN 1 ELSE 0 END, dt DESC, "
+        "CASE WHEN user_id IS NULL THEN 1 ELSE 0 END, user_id, "
+        f"CASE WHEN risk_type IS NULL THEN 1 ELSE 0 END, risk_type LIMIT {int(limit)}"
+    )
+
+
+def read_newest(spark: SparkSession, served: ServedTable, limit: int = DASHBOARD_LIMIT) -> DataFrame:
+    """What the dashboard's list needs of the served table: from a database
+    only its ``limit`` newest rows, from Parquet the table, whose top rows
+    Spark finds in each task."""
+    if served.path is not None:
+        return read_served(spark, served)
+    query = f"({newest_query(served.jdbc_table, limit)}) newest"
+    return spark.read.jdbc(served.jdbc_url, query, properties=dict(served.properties))
+
+
 def read_served(spark: SparkSession, served: ServedTable, days: Sequence[str] | None = None) -> DataFrame:
     """The served rows (all days, or only ``days``), repeats included."""
     cols = [f.name for f in SERVED_SCHEMA.fields]
@@ -48,7 +81,10 @@ def read_served(spark: SparkSession, served: ServedTable, days: Sequence[str] |
             return spark.createDataFrame([], SERVED_SCHEMA)
         df = spark.read.schema(SERVED_SCHEMA).parquet(served.path)
     else:
-        df = spark.read.jdbc(served.jdbc_url, served.jdbc_table, properties=dict(served.properties))
+        splits = list(served.splits) if days is None else day_conditions(days)
+        df = spark.read.jdbc(
+            served.jdbc_url, served.jdbc_table, predicates=splits or None, properties=dict(served.properties)
+        )
     df = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
     if days is not None:
         df = df.where(F.col("dt").isin(list(days)))
@@ -108,7 +144,7 @@ def export_jdbc(alerts: DataFrame, url: str, table: str, properties: dict,
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
               days: Sequence[str] | None = None) -> DataFrame:
-    """The served rows of a database table over JDBC; a ``days`` filter is
-    pushed down to the database."""
+    """The served rows of a database table over JDBC; ``days`` are looked up
+    by the database, each over a connection of its own."""
     served = ServedTable(jdbc_url=url, jdbc_table=table, properties=dict(properties))
     return read_served(spark, served, days)
