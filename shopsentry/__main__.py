@@ -23,7 +23,7 @@ from shopsentry.plans.daily import Warehouse
 from shopsentry.session import build_session
 
 INPUTS = ("tables_dir", "landing_root", "layer_root")
-OPTIONS = ("dt", "check_time", "warehouse", "served", "table")
+OPTIONS = ("dt", "check_time", "warehouse", "served", "table", "database")
 
 
 def _required(fn) -> set[str]:
@@ -70,12 +70,13 @@ def main(argv: list[str] | None = None) -> int:
         "check_time": args.check_time,
         "warehouse": warehouse,
         "served": warehouse and warehouse.served,
+        "database": args.database,
         "table": args.database and f"{args.database}.raw_log",
     }
     accepted = inspect.signature(fn).parameters
     given = {name: value for name, value in given.items() if value is not None and name in accepted}
     if missing := _required(fn) - set(given):
-        options = {"warehouse": "--warehouse", "served": "--warehouse", "table": "--database"}
+        options = {"warehouse": "--warehouse", "served": "--warehouse", "table": "--database", "database": "--database"}
         parser.error(f"{args.job} needs {' and '.join(sorted({options.get(m, m) for m in missing}))}")
 
     spark = build_session(app_name=f"shopsentry-{args.job}")

@@ -42,6 +42,7 @@ from shopsentry.operators.profile import approx_user_profile as approx_profile
 from shopsentry.operators.profile import user_profile
 from shopsentry.operators.rates import event_rate as rate_by_minute
 from shopsentry.plans.backfill import clean_backfill, combined_blacklist, run_backfill
+from shopsentry.plans.catch_up import catch_up, layer_rows
 from shopsentry.plans.daily import Warehouse, run_daily, run_daily_from_landing
 from shopsentry.plans.stream_blacklist import stream_to_blacklist as land_and_flag
 from shopsentry.schemas import ALERT_SCHEMA, LOG_SCHEMA, PROFILE_SCHEMA
@@ -276,6 +277,15 @@ def daily_batch_from_landing(spark: SparkSession, table: str, landing_root: str,
     return run_daily_from_landing(spark, table, landing_root, dt, warehouse, check_time=check_time)
 
 
+def warehouse_catch_up(spark: SparkSession, landing_root: str, warehouse: Warehouse, database: str,
+                       check_time=None) -> DataFrame:
+    """Run every landed day that the warehouse lacks; returns the rows of every
+    landed day in each named table."""
+    check_time = check_time if check_time is not None else nominal_run_time(latest_landed_day(spark, landing_root))
+    catch_up(spark, landing_root, warehouse, database, check_time)
+    return layer_rows(spark, database, listed_days(spark, landing_root))
+
+
 def latest_landed_day(spark: SparkSession, landing_root: str) -> str:
     """The newest ``dt=<day>`` folder under a landing root (a listing, no scan)."""
     days = listed_days(spark, landing_root)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopsentry.operators.burst import burst_alerts
 from shopsentry.operators.clean import clean_events
@@ -72,20 +73,23 @@ def run_backfill(
     profile: bool = True,
     alerts: bool = True,
     rebalance: bool = True,
+    days: set[str] | None = None,
 ) -> dict[str, DataFrame]:
     """Clean every day of ``raw``, then profile and flag it; returns the
     stored layers by name (``clean``, ``profile``, ``alerts``).
 
-    Every layer covers the days of ``raw``: a day whose rows no longer give
-    clean rows, profiles or alerts is cleared in that layer.
+    The run covers ``days``, by default those of ``raw``: a day whose rows no
+    longer give clean rows, profiles or alerts is cleared in that layer. Other
+    days that the warehouse holds are neither read nor written.
     """
-    days = replace_days(raw, clean_events, warehouse.clean, rebalance=rebalance)
+    days = replace_days(raw, clean_events, warehouse.clean, rebalance=rebalance, days=days)
     clean = read_layer(spark, warehouse.clean, LOG_SCHEMA)
     layers = {"clean": clean}
+    covered = clean.where(F.col("dt").isin(sorted(days)))
     if profile:
-        layers["profile"] = profile_backfill(spark, clean, warehouse, days)
+        layers["profile"] = profile_backfill(spark, covered, warehouse, days)
     if alerts:
-        layers["alerts"] = burst_backfill(spark, clean, warehouse, check_time, days)
+        layers["alerts"] = burst_backfill(spark, covered, warehouse, check_time, days)
     return layers
 
 

@@ -1,7 +1,9 @@
 """Runs that follow one another: shared layers, named tables, bounded stores."""
 
+import glob
 import os
 import random
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
@@ -10,20 +12,27 @@ from pyspark.sql import functions as F
 from shopsentry import live
 from shopsentry.__main__ import job_names, main
 from shopsentry.operators.dashboard import latest_alerts
+from shopsentry.plans.catch_up import LAYER_TABLES, catch_up, layer_rows
+from shopsentry.plans.daily import Warehouse
 from shopsentry.schemas import SERVED_SCHEMA
 from shopsentry.sources.counters import COUNTER_SCHEMA, read_counters, write_batch
 from shopsentry.sources.messages import kafka_options
 from shopsentry.sources.served import day_conditions, newest_query
-from tests.helpers import event, log_df
+from tests.helpers import event, log_df, norm
 
 DAYS = ("2026-01-04", "2026-01-05")
 
 
+def _land(spark, root, rows):
+    log = log_df(spark, rows)
+    line = F.to_json(F.struct(*log.drop("dt").columns)).alias("value")
+    log.select(line, "dt").write.mode("append").partitionBy("dt").text(root)
+
+
 def test_two_days_by_command_line_share_named_tables(spark, tmp_root):
     rows = [event(f"u_{dt}", f"{dt} 10:00:00", f"i{i}", dt) for dt in DAYS for i in range(6)]
     landing, warehouse = f"{tmp_root}/landing", f"{tmp_root}/warehouse"
-    log = log_df(spark, rows)
-    log.select(F.to_json(F.struct(*log.drop("dt").columns)).alias("value"), "dt").write.partitionBy("dt").text(landing)
+    _land(spark, landing, rows)
     for dt in DAYS:
         options = ["--dt", dt, "--warehouse", warehouse, "--database", "two_days", "--check-time", f"{dt} 23:00:00"]
         assert main(["daily_batch_from_landing", landing, f"{tmp_root}/counts", *options]) == 0
@@ -36,6 +45,40 @@ def test_two_days_by_command_line_share_named_tables(spark, tmp_root):
     assert times == {f"{dt} 23:00:00" for dt in DAYS}
 
 
+def _tables(spark, database):
+    return {name: norm(spark.table(f"{database}.{name}").collect()) for name in LAYER_TABLES.values()}
+
+
+def test_catch_up_repeats_failed_days_and_leaves_complete_ones(spark, tmp_root, monkeypatch):
+    landing, warehouse = f"{tmp_root}/landing", Warehouse(f"{tmp_root}/warehouse")
+    quiet = [event("calm", f"{DAYS[0]} 10:00:00", "i", DAYS[0])]
+    busy = [event("u", f"{DAYS[1]} 10:00:00", f"i{i}", DAYS[1]) for i in range(6)]
+    stamp = datetime(2026, 1, 6, tzinfo=timezone.utc)
+    _land(spark, landing, quiet)
+    assert catch_up(spark, landing, warehouse, "caught_up", stamp) == [DAYS[0]]  # complete without an alert
+    first_day = f"{warehouse.root}/*/dt={DAYS[0]}/*"
+    before = {p: os.stat(p).st_mtime_ns for p in glob.glob(first_day)}
+
+    def fail(*_):
+        raise OSError("catalog away")
+
+    _land(spark, landing, busy)
+    with monkeypatch.context() as broken:  # after the alerts were served
+        broken.setattr(Warehouse, "register", fail)
+        with pytest.raises(OSError):
+            catch_up(spark, landing, warehouse, "caught_up", stamp)
+    assert catch_up(spark, landing, warehouse, "caught_up", stamp) == [DAYS[1]]
+    tables = _tables(spark, "caught_up")
+    assert {name: len(rows) for name, rows in tables.items()} == {
+        "clean_log": 7, "user_profile": 2, "blacklist": 1, "served_blacklist": 1,
+    }
+    assert catch_up(spark, landing, warehouse, "caught_up", stamp) == []
+    assert _tables(spark, "caught_up") == tables
+    assert before == {p: os.stat(p).st_mtime_ns for p in glob.glob(first_day)}
+    counts = {(r.dt, r.layer): r.rows for r in layer_rows(spark, "caught_up", list(DAYS)).collect()}
+    assert counts[DAYS[0], "blacklist"] == 0 and counts[DAYS[1], "clean"] == 6 and len(counts) == 8
+
+
 def test_command_line_asks_for_what_a_job_needs(tmp_root):
     assert {"blacklist_export", "daily_batch_from_landing", "layer_day_overwrite"} <= set(job_names())
     assert "latest_landed_day" not in job_names()
