@@ -50,7 +50,7 @@ from shopsentry.session import ensure_checkpoint_dir, listed_days, stored, valid
 from shopsentry.sources.counters import COUNTER_SCHEMA, compact_store, read_counters
 from shopsentry.sources.layers import read_layer, write_day, write_days
 from shopsentry.sources.messages import file_records, read_records
-from shopsentry.sources.raw import attach_day, define_raw_table, line_events, parse_json_lines, read_landed, read_raw, recover_days
+from shopsentry.sources.raw import attach_day, define_raw_table, names_user, parse_json_lines, read_landed, read_raw, recover_days
 from shopsentry.sources.served import ServedTable, export_alerts, read_served
 from shopsentry.streaming.bursts import read_live_alerts, store_live_alerts
 from shopsentry.streaming.landing import land_records, read_landed_lines
@@ -465,10 +465,13 @@ def flagged_account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every account flagged in the served table or the present log, with its
     alert days and activity."""
     clean = stored(clean_events(risk_log(spark, tables_dir)), "clean")
-    alerts = combined_blacklist(clean).select("user_id", "dt", "risk_type")
-    return review.account_history(
-        served_history(spark, tables_dir).select("user_id", "dt", "risk_type").union(alerts), user_profile(clean)
-    )
+    return review.account_history(_known_alerts(spark, tables_dir, clean), user_profile(clean))
+
+
+def _known_alerts(spark: SparkSession, tables_dir: str, clean: DataFrame) -> DataFrame:
+    """Alerts exported earlier and those of the clean log, repeats included."""
+    columns = ["user_id", "dt", "risk_type"]
+    return served_history(spark, tables_dir).select(*columns).union(combined_blacklist(clean).select(*columns))
 
 
 def _message_events(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -484,11 +487,22 @@ def device_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ring_alert_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which members of a device ring were flagged."""
+    clean = stored(clean_events(risk_log(spark, tables_dir)), "clean")
+    return review.ring_alert_days(device_rings(spark, tables_dir), _known_alerts(spark, tables_dir, clean))
+
+
+def landed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, events, rejected and repeated lines of every landed file."""
+    return review.landed_file_audit(spark.read.parquet(table_path(tables_dir, "log_lines")))
+
+
 def rejected_line_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Landed lines without any event of a user, stored by day for inspection."""
     root = root or work_folder(spark, "rejected_line_quarantine")
     lines = spark.read.parquet(table_path(tables_dir, "log_lines"))
-    lost = lines.where(~F.exists(line_events(F.col("line")), lambda e: e["user_id"].isNotNull()))
+    lost = lines.where(~names_user(F.col("line")))
     columns = ["dt", "file_name", "line_no", "line"]
     write_days(lost.select(*columns), f"{root}/rejected", rebalance=True)
     return spark.read.schema(lines.select(*columns).schema).parquet(f"{root}/rejected").select(*columns)

@@ -1,4 +1,4 @@
-"""Evidence and histories for reviewing flagged accounts."""
+"""Evidence and histories for reviewing flagged accounts and landed files."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from shopsentry.functions.times import event_epoch
 from shopsentry.operators.components import connected_components
 from shopsentry.schemas import BURST_LABEL, LOCATION_LABEL
 from shopsentry.session import stored
+from shopsentry.sources.raw import line_events, names_user
 
 UNNAMED_DEVICES = ("", "unknown")
 
@@ -96,3 +97,29 @@ def device_rings(uses: DataFrame) -> DataFrame:
     )
     members = nodes.where(user).select("root", name.alias("user_id"))
     return members.join(rings.where("accounts > 1"), "root").select("user_id", "ring_id", "accounts", "devices")
+
+
+def ring_alert_days(rings: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The days on which members of a ring were flagged, with the number of
+    members flagged and of all its accounts."""
+    flagged = alerts.select("user_id", "dt").distinct().join(rings, "user_id")
+    counted = flagged.groupBy("ring_id", "dt").agg(F.count("*").alias("flagged_accounts"), F.max("accounts").alias("accounts"))
+    return counted.select("ring_id", "dt", "flagged_accounts", "accounts")
+
+
+def landed_file_audit(lines: DataFrame) -> DataFrame:
+    """What each landed file holds: its lines, their events, the lines without
+    any event of a user, and the lines that repeat another one of the file.
+
+    Equal lines are counted first, so each is parsed once.
+    """
+    once = lines.groupBy("dt", "file_name", "line").agg(F.count("*").alias("n"))
+    judged = once.select(
+        "dt", "file_name", "n", F.size(line_events(F.col("line"))).alias("events"), (~names_user(F.col("line"))).cast("long").alias("rejected")
+    )
+    return judged.groupBy("dt", "file_name").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.col("n") * F.col("events")).alias("events"),
+        F.sum(F.col("n") * F.col("rejected")).alias("rejected_lines"),
+        F.sum(F.col("n") - 1).alias("repeated_lines"),
+    )

@@ -48,6 +48,11 @@ def line_events(line: Column) -> Column:
     )
 
 
+def names_user(line: Column) -> Column:
+    """Whether any event of a JSON line has a user."""
+    return F.exists(line_events(line), lambda e: e["user_id"].isNotNull())
+
+
 def parse_json_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """The six event fields of each JSON line, other columns carried along.
 
