@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsentry.llm import decontamination, language_id, packing, secret_scan, simhash
+from shopsentry.llm.text_columns import whole_row
 from shopsentry.session import stored
 
 
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the labelled languages; a missing label is filled in."""
-    names = docs.columns
-    found = language_id.identify_languages(docs, language_id.fit_on(docs)).where(~F.col("rejected"))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*names)
+    rows = docs.select(whole_row(docs), "text")
+    found = language_id.identify_languages(rows, language_id.fit_on(docs), keep_text=False).where(~F.col("rejected"))
+    return found.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

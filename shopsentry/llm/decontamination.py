@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsentry.llm.blocks import LETTER, NUMBER, character_tables, code_points, prefix_hash, stretch_hash, text_blocks
+from shopsentry.llm.text_columns import add_text_columns, whole_row
 
 Q = 10
 EDIT_RATE = 0.08
@@ -153,26 +154,16 @@ def _align(item: np.ndarray, text: np.ndarray, row: int, end: int, low: int, wid
 
 def mark_matches(docs: DataFrame, index: ItemIndex, text: str = "text", keep_text: bool = True, q: int = Q) -> DataFrame:
     """``docs`` with ``matches``, an array of ``(item, start, end, edits)``."""
-    kept = [c for c in docs.columns if c != "matches" and (keep_text or c != text)]
-    rest = [F.col(f"`{c}`") for c in kept]
     kind = "array<struct<item:bigint,start:bigint,end:bigint,edits:bigint>>"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                (row + r, *more)
-                for row, _, data, bounds in text_blocks(batch.column(0))
-                for r, *more in index.matches(data, bounds, q)
-            ]
-            table = np.array(found, np.int64).reshape(-1, 5)
-            offsets = np.searchsorted(table[:, 0], np.arange(batch.num_rows + 1)).astype(np.int32)
-            fields = [pa.array(table[:, k]) for k in range(1, 5)]
-            values = pa.StructArray.from_arrays(fields, ["item", "start", "end", "edits"])
-            lists = pa.ListArray.from_arrays(pa.array(offsets), values)
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], lists], names=[*kept, "matches"])
+    def matches(texts: pa.Array) -> list[pa.Array]:
+        found = [(row + r, *more) for row, _, data, bounds in text_blocks(texts) for r, *more in index.matches(data, bounds, q)]
+        table = np.array(found, np.int64).reshape(-1, 5)
+        offsets = np.searchsorted(table[:, 0], np.arange(len(texts) + 1)).astype(np.int32)
+        values = pa.StructArray.from_arrays([pa.array(table[:, k]) for k in range(1, 5)], ["item", "start", "end", "edits"])
+        return [pa.ListArray.from_arrays(pa.array(offsets), values)]
 
-    schema = docs.select(*rest, F.lit(None).cast(kind).alias("matches")).schema
-    return docs.select(F.col(f"`{text}`").cast("string").alias("__text"), *rest).mapInArrow(run, schema)
+    return add_text_columns(docs, text, {"matches": kind}, matches, keep_text)
 
 
 def item_indexes(items: DataFrame, item: str = "item_id", text: str = "text", q: int = Q, edit_rate: float = EDIT_RATE) -> Iterator[ItemIndex]:
@@ -214,5 +205,6 @@ def benchmark_matches(
 def without_benchmark(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the rows that hold a benchmark item."""
     for index in item_indexes(items):
-        docs = mark_matches(docs, index, text).where(F.size("matches") == 0).drop("matches")
+        rows = docs.select(whole_row(docs), F.col(f"`{text}`").alias("text"))
+        docs = mark_matches(rows, index, keep_text=False).where(F.size("matches") == 0).select("row.*")
     return docs

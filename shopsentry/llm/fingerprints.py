@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shopsentry.llm.blocks import mix, prefix_hash, stretch_hash, text_blocks, words
 from shopsentry.llm.sharding import range_of
+from shopsentry.llm.text_columns import add_text_columns
 
 SHINGLE = 5
 BINS = 512
@@ -80,15 +81,12 @@ def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def fingerprint(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with a ``fingerprint`` in place of the text."""
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "fingerprint")]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [packed_text(*bin_codes(data, bounds)) for _, _, data, bounds in text_blocks(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(sum(found, []), pa.string())], names=[*batch.schema.names[1:], "fingerprint"])
+    def printed(texts: pa.Array) -> list[pa.Array]:
+        found = [packed_text(*bin_codes(data, bounds)) for _, _, data, bounds in text_blocks(texts)]
+        return [pa.array(sum(found, []), pa.string())]
 
-    schema = docs.select(*rest, F.lit(None).cast("string").alias("fingerprint")).schema
-    return docs.select(F.col(f"`{text}`").cast("string"), *rest).mapInArrow(run, schema)
+    return add_text_columns(docs, text, {"fingerprint": "string"}, printed)
 
 
 def compare_with_next(docs: DataFrame, id: str = "doc_id", text: str = "text", parts: int | None = None) -> DataFrame:

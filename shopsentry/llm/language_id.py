@@ -10,7 +10,6 @@ rejected if even that is higher than texts of that length and language show.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsentry.llm.blocks import LETTER, character_tables, code_points, text_blocks
+from shopsentry.llm.text_columns import add_text_columns
 
 ORDER = 4
 SAMPLE_BYTES = 3_000_000
@@ -208,21 +208,13 @@ def identify_languages(
     NULL texts and texts without a letter are ``und`` with score 0 and are
     rejected; so is every text if there is no model.
     """
-    added = ("lang_pred", "score", "rejected")
-    kept = [c for c in docs.columns if c not in added and (keep_text or c != text)]
     names = np.array([*(model.languages if model else []), UNKNOWN], object)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.num_rows
-            best, score, rejected = np.full(n, -1), np.zeros(n), np.ones(n, bool)
-            for row, end, data, bounds in text_blocks(batch.column(0)) if model else ():
-                best[row:end], score[row:end], rejected[row:end] = model.predict(data, bounds)
-            new = [pa.array(names[best], pa.string()), pa.array(score), pa.array(rejected)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *new], names=[*kept, *added])
-
-    rest = [F.col(f"`{c}`") for c in kept]
-    schema = docs.select(*rest, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected")).schema
-    for field in schema:
-        field.nullable = True
-    return docs.select(F.col(f"`{text}`").cast("string").alias("__text"), *rest).mapInArrow(run, schema)
+    def judged(texts: pa.Array) -> list[pa.Array]:
+        n = len(texts)
+        best, score, rejected = np.full(n, -1), np.zeros(n), np.ones(n, bool)
+        for row, end, data, bounds in text_blocks(texts) if model else ():
+            best[row:end], score[row:end], rejected[row:end] = model.predict(data, bounds)
+        return [pa.array(names[best], pa.string()), pa.array(score), pa.array(rejected)]
+
+    return add_text_columns(docs, text, {"lang_pred": "string", "score": "double", "rejected": "boolean"}, judged, keep_text)

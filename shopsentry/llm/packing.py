@@ -119,9 +119,7 @@ def packing_plan(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarray
                 gap = 0
             have = np.flatnonzero(left[: gap + 1])
         need = Counter(pattern)
-        again = min(int(left[x]) // n for x, n in need.items())
-        # A pattern with a gap is not repeated: the next one may fit better.
-        uses = 1 + (again if not gap or again and not have.size else 0)
+        uses = 1 + min(int(left[x]) // n for x, n in need.items())
         offset = 0
         for length in pattern:
             rows.append((length, used[length], uses, sequence, offset))

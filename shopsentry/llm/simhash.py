@@ -22,7 +22,6 @@ text ever meet as all pairs or in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -32,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsentry.llm.blocks import text_blocks, words
+from shopsentry.llm.text_columns import add_text_columns, whole_row
 from shopsentry.operators.components import connected_components
 from shopsentry.session import stored
 
@@ -97,17 +97,12 @@ def fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3) -> DataF
     repeated shingles count each time. A text with fewer words than a shingle
     is one shingle; one without words, and NULL, has the fingerprint 0.
     """
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "simhash")]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [simhash_block(data, bounds, shingle) for _, _, data, bounds in text_blocks(batch.column(0))]
-            bits = np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(bits)], names=[*batch.schema.names[1:], "simhash"])
+    def bits(texts: pa.Array) -> list[pa.Array]:
+        parts = [simhash_block(data, bounds, shingle) for _, _, data, bounds in text_blocks(texts)]
+        return [pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64))]
 
-    chosen = docs.select(F.col(f"`{text}`").cast("string"), *rest)
-    schema = docs.select(*rest, F.lit(0).cast("long").alias("simhash")).schema
-    return chosen.mapInArrow(run, schema)
+    return add_text_columns(docs, text, {"simhash": "bigint"}, bits)
 
 
 def bit_partitions(sample: np.ndarray, total: int, max_bits: int) -> list[tuple[int, int]]:
@@ -241,22 +236,22 @@ def without_near_duplicates(
     """``docs`` with one row of each near-duplicate group: the one with the
     smallest id (NULL last), of several such rows any one.
     """
-    value = F.col(f"`{text}`")
-    marked = stored(fingerprints(docs.withColumn("__text", value), "__text", shingle), "marked")
-    prints = stored(marked.groupBy("simhash").agg(F.min(id).alias("least")), "fingerprints")
+    rows = docs.select(whole_row(docs), F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    marked = stored(fingerprints(rows, "text", shingle), "marked")
+    prints = stored(marked.groupBy("simhash").agg(F.min("id").alias("least")), "fingerprints")
     roots = connected_components(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "simhash")
     group = stored(prints.join(roots, "simhash", "left").select("simhash", F.coalesce("root", "simhash").alias("root")), "groups")
 
     # The same id and fingerprint stand for one row, or for several that tie.
-    rows = marked.groupBy(F.col(id).alias("k"), F.col("simhash").alias("s")).agg(F.count("*").alias("n"))
+    rows = marked.groupBy(F.col("id").alias("k"), F.col("simhash").alias("s")).agg(F.count("*").alias("n"))
     rank = F.struct(F.col("k").isNull().alias("last"), F.col("k"), F.col("s"))
     rows = stored(rows.join(group.withColumnRenamed("simhash", "s"), "s").withColumn("rank", rank), "rows")
     first = rows.groupBy("root").agg(F.min("rank").alias("first"))
     judged = stored(rows.join(first, "root").select("k", "s", "n", (F.col("rank") == F.col("first")).alias("stays")), "judged")
 
-    same = F.col(id).eqNullSafe(F.col("k")) & (F.col("simhash") == F.col("s"))
+    same = F.col("id").eqNullSafe(F.col("k")) & (F.col("simhash") == F.col("s"))
     kept = marked.join(_sized(judged.where(~F.col("stays") | (F.col("n") > 1)).select("k", "s")), same, "left_anti")
     tied = judged.where(F.col("stays") & (F.col("n") > 1)).select("k", "s")
     if not tied.isEmpty():
-        kept = kept.union(marked.join(_sized(tied), same, "left_semi").dropDuplicates([id, "simhash"]))
-    return kept.select(*(F.col(f"`{c}`") for c in docs.columns))
+        kept = kept.union(marked.join(_sized(tied), same, "left_semi").dropDuplicates(["id", "simhash"]))
+    return kept.select("row.*")

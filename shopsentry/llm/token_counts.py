@@ -11,15 +11,14 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shopsentry.llm.blocks import SPACE, character_tables, code_points, prefix_hash, stretch_hash, text_blocks, words
+from shopsentry.llm.text_columns import add_text_columns
 
 WORD_START = "▁"
 KNOWN_WORDS = 4_000_000
@@ -117,16 +116,11 @@ def count_tokens(docs: DataFrame, scores: dict[str, float], text: str = "text")
     """``docs`` with ``n_words`` and ``n_tokens`` in place of the text. Words
     lie between white space; NULL and empty texts have none.
     """
-    added = ("n_words", "n_tokens")
-    rest = [F.col(f"`{c}`") for c in docs.columns if c != text and c not in added]
     pieces = tuple(scores.items())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(texts: pa.Array) -> list[pa.Array]:
         counter = _counter(pieces)
-        for batch in batches:
-            found = [counter.count(data, bounds) for _, _, data, bounds in text_blocks(batch.column(0))]
-            new = [pa.array(np.concatenate([np.zeros(0, np.int64), *(f[k] for f in found)])) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *new], names=[*batch.schema.names[1:], *added])
+        found = [counter.count(data, bounds) for _, _, data, bounds in text_blocks(texts)]
+        return [pa.array(np.concatenate([np.zeros(0, np.int64), *(f[k] for f in found)])) for k in (0, 1)]
 
-    schema = docs.select(*rest, *(F.lit(None).cast("bigint").alias(n) for n in added)).schema
-    return docs.select(F.col(f"`{text}`").cast("string"), *rest).mapInArrow(run, schema)
+    return add_text_columns(docs, text, {"n_words": "bigint", "n_tokens": "bigint"}, counts)
