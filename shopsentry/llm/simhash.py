@@ -240,14 +240,15 @@ def without_near_duplicates(
     marked = stored(fingerprints(rows, "text", shingle), "marked")
     prints = stored(marked.groupBy("simhash").agg(F.min("id").alias("least")), "fingerprints")
     roots = connected_components(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "simhash")
-    group = stored(prints.join(roots, "simhash", "left").select("simhash", F.coalesce("root", "simhash").alias("root")), "groups")
+    rooted = prints.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
+    first = rooted.groupBy("root").agg(F.min(F.struct(F.col("least").isNull().alias("last"), "least", "simhash")).alias("first"))
+    first = first.select(F.col("first.least").alias("first_k"), F.col("first.simhash").alias("first_s"))
 
     # The same id and fingerprint stand for one row, or for several that tie.
+    # Rows meet the first of their group by both, so no group is one join key.
     rows = marked.groupBy(F.col("id").alias("k"), F.col("simhash").alias("s")).agg(F.count("*").alias("n"))
-    rank = F.struct(F.col("k").isNull().alias("last"), F.col("k"), F.col("s"))
-    rows = stored(rows.join(group.withColumnRenamed("simhash", "s"), "s").withColumn("rank", rank), "rows")
-    first = rows.groupBy("root").agg(F.min("rank").alias("first"))
-    judged = stored(rows.join(first, "root").select("k", "s", "n", (F.col("rank") == F.col("first")).alias("stays")), "judged")
+    own = F.col("k").eqNullSafe(F.col("first_k")) & (F.col("s") == F.col("first_s"))
+    judged = stored(rows.join(first, own, "left").select("k", "s", "n", F.col("first_s").isNotNull().alias("stays")), "judged")
 
     same = F.col("id").eqNullSafe(F.col("k")) & (F.col("simhash") == F.col("s"))
     kept = marked.join(_sized(judged.where(~F.col("stays") | (F.col("n") > 1)).select("k", "s")), same, "left_anti")
