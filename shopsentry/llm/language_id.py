@@ -121,11 +121,17 @@ def _join(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(raw), np.uint8), np.concatenate([[0], np.cumsum([len(r) for r in raw])]).astype(np.int64)
 
 
+def _fifths(texts: list[str]) -> list[str]:
+    steps = [max(1, -(-len(t) // 5)) for t in texts]
+    return [t[i : i + step] for t, step in zip(texts, steps) for i in range(0, max(1, len(t)), step)]
+
+
 def fit(samples: dict[str, list[str]]) -> LanguageModel:
     """A model of the languages of ``samples``. Every fifth text only sets the
-    rejection limits.
+    rejection limits; fewer than five texts are cut up for that.
     """
     languages = sorted(samples)
+    samples = {name: texts if len(texts) >= 5 else _fifths(texts) for name, texts in samples.items()}
     by_language = []
     for name in languages:
         texts = samples[name]
@@ -181,20 +187,20 @@ def fit(samples: dict[str, list[str]]) -> LanguageModel:
 def fit_on(docs: DataFrame, text: str = "text", lang: str = "lang", sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
     """A model of the labelled rows of ``docs``.
 
-    About ``sample_bytes`` of text a language are drawn by hash, whole texts
-    only; texts of over a tenth of that are left out of the sample.
+    About ``sample_bytes`` of text a language are drawn by hash, copies only
+    once. A text of over a tenth of that takes part with its beginning, and
+    every language gets at least one text.
     """
-    size = F.octet_length(text)
-    rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        F.col("lang").isNotNull() & (F.octet_length("text") <= sample_bytes // 10)
-    )
-    totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n")).collect()}
+    most = sample_bytes // 10
+    part = F.when(F.octet_length(text) <= most, F.col(text)).otherwise(F.substring(text, 1, most // 4))
+    rows = docs.select(part.alias("text"), F.col(lang).alias("lang")).dropna()
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    texts = rows.select("lang", F.xxhash64("text").alias("hash"), draw.alias("draw"), F.octet_length("text").alias("size")).distinct()
     share = F.lit(0)
-    for name, n in totals.items():
-        share = F.when(F.col("lang") == name, int(min(1.0, sample_bytes / max(n, 1)) * (1 << 30))).otherwise(share)
+    for name, size, first in texts.groupBy("lang").agg(F.sum("size"), F.min("draw")).collect():
+        share = F.when(F.col("lang") == name, max(first + 1, int(min(1.0, sample_bytes / max(size, 1)) * (1 << 30)))).otherwise(share)
     samples: dict[str, list[str]] = {}
-    for name, value in rows.where(draw < share).orderBy(F.xxhash64("text")).toArrow().select(["lang", "text"]).to_pandas().itertuples(index=False):
+    for name, value in rows.where(draw < share).distinct().orderBy(F.xxhash64("text")).toArrow().select(["lang", "text"]).to_pandas().itertuples(index=False):
         samples.setdefault(name, []).append(value)
     return fit(samples) if samples else None
 
