@@ -23,6 +23,13 @@ from shopsentry.llm.text_columns import add_text_columns
 ORDER = 4
 SAMPLE_BYTES = 3_000_000
 UNKNOWN = "und"
+#: Share of a normal distribution within one standard deviation.
+ONE_SIGMA = 0.683
+#: Share of the labelled texts of a language that count as ordinary.
+ORDINARY = 0.98
+#: Texts are rejected from so many times the excess of ordinary ones on. Mixed
+#: texts in known languages reach three times that.
+MARGIN = 4
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -72,7 +79,7 @@ class LanguageModel:
     usual: np.ndarray
     spread: np.ndarray
     subject: np.ndarray
-    limit: float = np.inf
+    limit: np.ndarray
 
     def cross_entropy(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(rows x languages, symbols of each row)``."""
@@ -113,7 +120,7 @@ class LanguageModel:
         weight = np.exp((least[:, None] - entropy) * np.minimum(size, 50)[:, None]).sum(1)
         excess = (least - self.usual[best]) / self.deviation(best, size)
         empty = size == 0
-        return np.where(empty, -1, best), np.where(empty, 0.0, 1 / weight), empty | (excess > self.limit)
+        return np.where(empty, -1, best), np.where(empty, 0.0, 1 / weight), empty | (excess > self.limit[best])
 
 
 def _join(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +154,7 @@ def fit(samples: dict[str, list[str]]) -> LanguageModel:
         by_language.append(tables)
 
     unseen = 1 / (1 + len(np.unique(np.concatenate([t[0][0] for t in by_language]))))
-    model = LanguageModel(languages, [], [], [], [], float(np.log(unseen)), np.zeros(len(languages)), np.ones(len(languages)), np.ones(len(languages)))
+    model = LanguageModel(languages, [], [], [], [], float(np.log(unseen)), np.zeros(len(languages)), np.ones(len(languages)), np.ones(len(languages)), np.full(len(languages), np.inf))
     for n in range(ORDER):
         keys, index = np.unique(np.concatenate([t[n][0] for t in by_language]), return_index=True)
         history = np.concatenate([t[n][2] for t in by_language])[index]
@@ -170,17 +177,17 @@ def fit(samples: dict[str, list[str]]) -> LanguageModel:
         for table, new in ((model.keys, keys), (model.logp, logp), (model.histories, histories), (model.rest, rest)):
             table.append(new)
 
-    excess = []
+    # Medians and quantiles: single junk or mislabelled texts don't move them.
     for k, name in enumerate(languages):
         entropy, size = model.cross_entropy(*_join(samples[name][::5]))
         entropy, size = entropy[size > 0, k], size[size > 0]
         if len(size):
-            model.usual[k] = np.average(entropy, weights=size)
-            model.spread[k] = max(1.0, np.sqrt(np.mean((entropy - model.usual[k]) ** 2 * size)))
             long = entropy[size >= np.median(size)]
-            model.subject[k] = max(0.05, np.sqrt(np.mean((long - model.usual[k]) ** 2)))
-            excess.append((entropy - model.usual[k]) / model.deviation(np.full(len(size), k), size))
-    model.limit = 2 * max(3.0, *(x.max() for x in excess)) if excess else np.inf
+            model.usual[k] = np.median(long)
+            model.spread[k] = max(1.0, np.quantile(np.abs(entropy - model.usual[k]) * np.sqrt(size), ONE_SIGMA))
+            model.subject[k] = max(0.05, np.quantile(np.abs(long - model.usual[k]), ONE_SIGMA))
+            excess = (entropy - model.usual[k]) / model.deviation(np.full(len(size), k), size)
+            model.limit[k] = MARGIN * max(3.0, np.quantile(excess, ORDINARY, method="lower"))
     return model
 
 
