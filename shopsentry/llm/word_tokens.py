@@ -68,12 +68,26 @@ def word_bounds(kind: np.ndarray, lower: np.ndarray, bounds: np.ndarray) -> tupl
     return starts, stop[np.searchsorted(stop, starts, "right")]
 
 
+def _places(symbols: np.ndarray, wanted: list[int]) -> np.ndarray:
+    """Where ``wanted`` starts in ``symbols``."""
+    at = np.flatnonzero(symbols[: max(0, len(symbols) + 1 - len(wanted))] == wanted[0])
+    for k, symbol in enumerate(wanted):
+        at = at[symbols[at + k] == symbol]
+    return at
+
+
 class WordTokenizer:
-    """Ids of texts by the tokenizer in ``definition`` (the JSON of its file)."""
+    """Ids of texts by the tokenizer in ``definition`` (the JSON of its file).
+
+    Texts that contain one of its added tokens, such as an end-of-text mark,
+    are given to it whole: it doesn't cut those into words.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.letters = _byte_letters()
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [[ord(c) for c in t.content.lower()] for t in added if t.content]
         self._forget()
 
     def _forget(self) -> None:
@@ -107,9 +121,10 @@ class WordTokenizer:
         """All ids of a block and the bounds of its rows in them."""
         points, limits = code_points(data, bounds)
         rows = len(bounds) - 1
-        odd = np.unique(np.searchsorted(limits, np.flatnonzero(~_plain()[points]), "right") - 1)
         kind, lower = character_tables()
         kind, lower = kind[points], lower[points]
+        whole = np.concatenate([np.flatnonzero(~_plain()[points]), *(_places(lower, t) for t in self.added)])
+        odd = np.unique(np.searchsorted(limits, whole, "right") - 1)
         for r in odd:
             kind[limits[r] : limits[r + 1]] = SPACE
         starts, ends = word_bounds(kind, lower, limits)
