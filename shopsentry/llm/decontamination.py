@@ -5,7 +5,8 @@ shares at least ``n + 1 - q - k * q`` of the item's character q-grams with it,
 and all of them lie on neighbouring diagonals (document position minus item
 position). Shared q-grams are therefore counted in overlapping bands of
 diagonals; bands that reach the bound are verified by an alignment confined to
-the band. The items are the query set: an index of them, in blocks of bounded
+the band. Long items are also sought by overlapping windows, each with its own
+bound and alignment, so that a quote of a part is found too. The items are the query set: an index of them, in blocks of bounded
 size, goes to every task, and the documents are read where they lie.
 """
 
@@ -24,6 +25,10 @@ from shopsentry.llm.text_columns import add_text_columns, whole_row
 
 Q = 10
 EDIT_RATE = 0.08
+#: Symbols of a window and from one window to the next: a quote of an item is
+#: found from ``WINDOW + STEP - 1`` symbols on, wherever it starts.
+WINDOW = 96
+STEP = 16
 ITEM_BLOCK_BYTES = 4_000_000
 _COST = 1 << 32
 
@@ -46,10 +51,18 @@ def _symbols(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 @dataclass
 class ItemIndex:
-    """Items as symbols, and their q-grams sorted by hash."""
+    """Items as symbols, and their q-grams sorted by hash. What is sought are
+    the whole items and then the windows of each: ``owner`` has the item,
+    ``begin`` and ``size`` the place in it, and ``windows`` the first window of
+    each item, with the end of the last one.
+    """
 
     ids: list
     symbols: list[np.ndarray]
+    owner: np.ndarray
+    begin: np.ndarray
+    size: np.ndarray
+    windows: np.ndarray
     edits: np.ndarray
     shared: np.ndarray
     keys: np.ndarray
@@ -68,7 +81,13 @@ class ItemIndex:
                 ids.append(item)
                 symbols.append(found)
         size = np.array([len(s) for s in symbols], np.int64)
-        edits = np.minimum((size * edit_rate).astype(np.int64), (size - q) // q)
+        many = np.where(size > WINDOW, 1 - (WINDOW - size) // STEP, 0)
+        windows = len(size) + np.concatenate([[0], np.cumsum(many)]).astype(np.int64)
+        owner = np.concatenate([np.arange(len(size)), np.repeat(np.arange(len(size)), many)])
+        begin = np.minimum((np.arange(len(owner)) - windows[owner]) * STEP, size[owner] - WINDOW)
+        begin[: len(size)] = 0
+        sought = np.concatenate([size, np.full(many.sum(), WINDOW)])
+        edits = np.minimum((sought * edit_rate).astype(np.int64), (sought - q) // q)
         keys = [stretch_hash(prefix_hash(s), a := np.arange(len(s) + 1 - q), a + q) for s in symbols]
         keys = np.concatenate([np.zeros(0, np.uint64), *keys])
         item = np.repeat(np.arange(len(size)), size + 1 - q)
@@ -76,11 +95,12 @@ class ItemIndex:
         order = np.argsort(keys, kind="stable")
         present = np.zeros(1 << 22, bool)
         present[keys >> np.uint64(42)] = True
-        return cls(ids, symbols, edits, size + 1 - q - edits * q, keys[order], item[order], place[order], present)
+        return cls(ids, symbols, owner, begin, sought, windows, edits, sought + 1 - q - edits * q, keys[order], item[order], place[order], present)
 
     def matches(self, data: np.ndarray, bounds: np.ndarray, q: int) -> list[tuple[int, int, int, int, int]]:
         """``(row, item, start, end, edits)``, the best place of each item in
-        each row; places are code points of the original text.
+        each row, or of its best window where the whole item isn't there; places
+        are code points of the original text.
         """
         text, first, at, limits = _symbols(data, bounds)
         if len(text) < q or not len(self.ids):
@@ -96,28 +116,46 @@ class ItemIndex:
         row = np.searchsorted(first, hit, "right") - 1
         inside = hit + q <= first[row + 1]
         hit, row, entry = hit[inside], row[inside], entry[inside]
-        item = self.item[entry]
-        width = self.edits[item] + 1
+        row, sought, diagonal = self._sought(row, self.item[entry], self.place[entry], hit, q)
+        width = self.edits[sought] + 1
         shift = max(map(len, self.symbols))
-        band = (hit - self.place[entry] + shift) // width
+        band = (diagonal + shift) // width
         bands = len(text) + shift + 2
-        code = (row * len(self.ids) + item) * bands + band
+        code = (row * len(self.owner) + sought) * bands + band
         code, count = np.unique(np.concatenate([code, code[band > 0] - 1]), return_counts=True)
-        row, item = np.divmod(code // bands, len(self.ids))
-        enough = count >= self.shared[item]
-        row, item, band = row[enough], item[enough], (code % bands)[enough]
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for r, i, b in zip(row.tolist(), item.tolist(), band.tolist()):
-            k = int(self.edits[i])
+        row, sought = np.divmod(code // bands, len(self.owner))
+        enough = count >= self.shared[sought]
+        row, sought, band = row[enough], sought[enough], (code % bands)[enough]
+        best: dict[tuple[int, int], tuple[bool, int, int, int]] = {}
+        for r, n, b in zip(row.tolist(), sought.tolist(), band.tolist()):
+            k, i, part = int(self.edits[n]), int(self.owner[n]), n >= len(self.ids)
+            if part and best.get((r, i), (True, 1)) < (True, 1):
+                continue  # the whole item or an exact window is there
             low = b * (k + 1) - shift
-            found = _align(self.symbols[i], text, int(first[r]), int(first[r + 1]), low, 2 * (k + 1))
-            if found[0] <= k and found < best.get((r, i), (k + 1, 0, 0)):
+            symbols = self.symbols[i][self.begin[n] : self.begin[n] + self.size[n]]
+            found = (part, *_align(symbols, text, int(first[r]), int(first[r + 1]), low, 2 * (k + 1)))
+            if found[1] <= k and found < best.get((r, i), (True, k + 1, 0, 0)):
                 best[r, i] = found
         out = []
-        for (r, i), (edits, a, b) in sorted(best.items()):
+        for (r, i), (_, edits, a, b) in sorted(best.items()):
             out.append((r, i, int(at[a] - limits[r]), int(at[b - 1] + 1 - limits[r]), edits))
         return out
 
+    def _sought(self, row: np.ndarray, item: np.ndarray, place: np.ndarray, hit: np.ndarray, q: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, what is sought, and diagonal in it, for every shared q-gram in
+        its whole item and in each window around it.
+        """
+        out = [(row, item, hit - place)]
+        for k in range(-1, WINDOW // STEP + 2):
+            window = self.windows[item] + place // STEP - k
+            own = np.flatnonzero((window >= self.windows[item]) & (window < self.windows[item + 1]))
+            window = window[own]
+            inside = place[own] - self.begin[window]
+            fits = (inside >= 0) & (inside + q <= WINDOW)
+            own, window, inside = own[fits], window[fits], inside[fits]
+            out.append((row[own], window, hit[own] - inside))
+        return tuple(map(np.concatenate, zip(*out)))
+
     def _dense(self, hit: np.ndarray) -> np.ndarray:
         """Hits that have enough others near them to be part of any match."""
         need = int(self.shared.min())
@@ -180,8 +218,9 @@ def benchmark_matches(
     docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
     """One row ``(id, item, start, end, edits)`` for every document that holds
-    a whole benchmark item with at most ``EDIT_RATE`` edits a character: its
-    best place, in code points.
+    a benchmark item, or a window of a long one, with at most ``EDIT_RATE``
+    edits a character: the best place, in code points. The place and edits are
+    those of the whole item if it is there, else of the best window.
 
     Case, punctuation and white space don't count. Items of under ``Q``
     symbols have no q-gram and match nothing, as do NULL and empty texts.
@@ -203,7 +242,7 @@ def benchmark_matches(
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item."""
+    """``docs`` without the rows that hold a benchmark item or a window of one."""
     for index in item_indexes(items):
         rows = docs.select(whole_row(docs), F.col(f"`{text}`").alias("text"))
         docs = mark_matches(rows, index, keep_text=False).where(F.size("matches") == 0).select("row.*")
