@@ -121,13 +121,12 @@ def findings(text: Column) -> Column:
         )
 
     long_value = lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 12
-    mixed = lambda s: s["found"].rlike("[0-9]") & s["found"].rlike("[A-Za-z]")
     return F.array_sort(
         F.concat(
             spans(0, ASSIGN, long_value),
             spans(1, ACCESS),
             spans(2, HEX),
-            spans(3, TOKEN, mixed, lambda s: _ordinary(s["found"])),
+            spans(3, TOKEN, ordinary=lambda s: _ordinary(s["found"])),
         )
     )
 
