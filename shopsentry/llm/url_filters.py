@@ -20,16 +20,30 @@ PERIOD_SECONDS = 30 * 86_400
 FOREVER = "9999-12-31 00:00:00"
 
 
+def _host_and_steps(url: Column) -> tuple[Column, Column]:
+    address = F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^?#]*)", 1)
+    host = F.regexp_replace(F.lower(F.regexp_extract(address, r"^([^/:]*)", 1)), r"^www\.(?=[^.]+\.[^.])|\.$", "")
+    return host, F.filter(F.split(F.regexp_extract(address, r"^[^/]*(.*)$", 1), "/"), lambda s: s != "")
+
+
+def normal_entry(entry: Column) -> Column:
+    """A list entry in the form of :func:`covering_entries`, NULL if it has no
+    host. One with a query stays as it is and covers nothing: without the query
+    it would cover other pages too.
+    """
+    entry = F.trim(entry)
+    host, steps = _host_and_steps(F.when(entry.rlike("^([A-Za-z][A-Za-z0-9+.-]*:)?//"), entry).otherwise(F.concat(F.lit("//"), entry)))
+    return F.when(entry.contains("?"), entry).when(host != "", F.concat_ws("/", host, steps))
+
+
 def covering_entries(url: Column) -> Column:
     """Every entry that would cover ``url``: its host and the domains above it,
     and the host with each leading part of the path. Case of the host, ``www.``,
     port, query and fragment don't count.
     """
-    address = F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^?#]*)", 1)
-    host = F.regexp_replace(F.lower(F.regexp_extract(address, r"^([^/:]*)", 1)), r"^www\.|\.$", "")
+    host, steps = _host_and_steps(url)
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = F.filter(F.split(F.regexp_extract(address, r"^[^/]*(.*)$", 1), "/"), lambda s: s != "")
     paths = F.transform(steps, lambda s, i: F.concat(host, F.lit("/"), F.array_join(F.slice(steps, F.lit(1), i + 1), "/")))
     return F.when(host != "", F.array_distinct(F.concat(domains, paths))).otherwise(F.array().cast("array<string>"))
 
@@ -39,10 +53,11 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     entry, changed_at, added)``; ``valid_until`` is exclusive.
 
     Repeated changes count once; of an addition and a removal at the same time
-    the addition holds. Changes with a NULL are ignored.
+    the addition holds. Changes with a NULL are ignored. Entries are compared by
+    the same rules as URLs, so ``www.Bad.com/`` is ``bad.com``.
     """
     columns = ["list", "entry", "changed_at", "added"]
-    states = changes.select(*columns).dropna().groupBy("list", "entry", "changed_at").agg(F.max("added").alias("added"))
+    states = changes.select(*columns).withColumn("entry", normal_entry(F.col("entry"))).dropna().groupBy("list", "entry", "changed_at").agg(F.max("added").alias("added"))
     order = Window.partitionBy("list", "entry").orderBy("changed_at")
     turns = states.withColumn("was", F.lag("added").over(order)).where(F.col("was").isNull() | (F.col("was") != F.col("added")))
     until = F.coalesce(F.lead("changed_at").over(order), F.to_timestamp(F.lit(FOREVER)))
