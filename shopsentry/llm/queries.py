@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsentry.llm import decontamination, fingerprints, language_id, packing, repeats, secret_scan, sharding, simhash, token_counts
+from shopsentry.llm import decontamination, fingerprints, language_id, license_scan, packing, repeats, secret_scan, sharding, simhash, token_counts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -104,3 +104,22 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and tokens of every document."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return token_counts.count_tokens(docs, token_counts.ranked_scores())
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document mentions or announces."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = license_scan.license_notices(docs)
+    starts = F.transform("mentions", lambda m: m["start"])
+    labels = lambda *of: F.array_join(F.array_sort(F.array_distinct(F.flatten(F.array(*(F.transform(c, lambda m: m["label"]) for c in of))))), ",")
+    share = F.array_max(F.transform(F.concat("mentions", "notices"), lambda m: m["share"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels("mentions").alias("base_labels"),
+        labels("mentions", "notices").alias("labels"),
+        F.coalesce(share, F.lit(0.0)).alias("score"),
+    )
