@@ -41,21 +41,28 @@ from shopsentry.operators.location import location_alerts
 from shopsentry.operators.profile import approx_user_profile as approx_profile
 from shopsentry.operators.profile import user_profile
 from shopsentry.operators.rates import event_rate as rate_by_minute
+from shopsentry.operators.reach import SKETCH_SCHEMA, address_sketches
+from shopsentry.operators.reach import address_reach as reach_of
+from shopsentry.operators.risk import risk_spread
+from shopsentry.operators.visits import account_visits as visits_of
 from shopsentry.plans.backfill import clean_backfill, combined_blacklist, run_backfill
 from shopsentry.plans.catch_up import catch_up, layer_rows
 from shopsentry.plans.daily import Warehouse, run_daily, run_daily_from_landing
+from shopsentry.plans.reconciliation import follow_traffic, read_reconciliation
 from shopsentry.plans.stream_blacklist import stream_to_blacklist as land_and_flag
 from shopsentry.schemas import ALERT_SCHEMA, LOG_SCHEMA, PROFILE_SCHEMA
 from shopsentry.session import ensure_checkpoint_dir, listed_days, stored, validate_day, work_folder
 from shopsentry.sources.counters import COUNTER_SCHEMA, compact_store, read_counters
 from shopsentry.sources.layers import read_layer, write_day, write_days
-from shopsentry.sources.messages import file_records, read_records
+from shopsentry.sources.messages import file_records, log_stream, read_records
 from shopsentry.sources.raw import attach_day, define_raw_table, names_user, parse_json_lines, read_landed, read_raw, recover_days
 from shopsentry.sources.served import ServedTable, export_alerts, read_served
 from shopsentry.streaming.bursts import read_live_alerts, store_live_alerts
+from shopsentry.streaming.dormant import read_wakeups, store_activity
 from shopsentry.streaming.landing import land_records, read_landed_lines
 from shopsentry.streaming.monitor import decode_events, monitor, read_type_counts, store_type_counts
 from shopsentry.streaming.rates import read_event_rates, store_event_rates
+from shopsentry.streaming.takeover import read_takeovers, store_takeovers
 
 from shopsentry.operators.burst import BURST_ALERTS_SQL, BURST_WINDOW_MATCHES_SQL
 from shopsentry.operators.clean import CLEAN_LOG_SQL
@@ -440,8 +447,6 @@ def stream_to_blacklist(spark: SparkSession, tables_dir: str, check_time=None,
                          f"{wh.root}/landing_checkpoint", wh, check_time)
 
 
-# ---- DuckDB references of the jobs, over views named after the tables --------
-
 # ---- review of flagged accounts ----------------------------------------------
 
 
@@ -479,12 +484,52 @@ def _message_events(spark: SparkSession, tables_dir: str, name: str) -> DataFram
     return parse_json_lines(records.select(utf8_text("value").alias("value")))
 
 
+def _device_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts and their devices in the log and a sale's stream."""
+    pair = ["user_id", "device_id"]
+    uses = risk_log(spark, tables_dir).select(*pair).union(_message_events(spark, tables_dir, "sale_messages").select(*pair))
+    return stored(review.device_pairs(uses), "device-pairs")
+
+
 def device_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of accounts tied together by devices in the log and a sale's stream."""
-    pair = ["user_id", "device_id"]
-    return review.device_rings(
-        risk_log(spark, tables_dir).select(*pair).union(_message_events(spark, tables_dir, "sale_messages").select(*pair))
-    )
+    return review.device_rings(_device_pairs(spark, tables_dir))
+
+
+def coupon_claims_by_ring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coupons that several accounts of one device ring claimed, in the log or
+    in a sale's stream."""
+    columns = ["event_type", "user_id", "event_time", "item_id"]
+    events = risk_log(spark, tables_dir).select(*columns).union(_message_events(spark, tables_dir, "sale_messages").select(*columns))
+    return review.ring_coupons(events.where("event_type = 'get_coupon'"), device_rings(spark, tables_dir))
+
+
+def account_risk_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts without a burst alert, by how closely devices tie them to
+    accounts with one."""
+    pairs = _device_pairs(spark, tables_dir)
+    clean = clean_events(risk_log(spark, tables_dir))
+    flagged = burst_users(clean).select("user_id").union(live_burst_alerts(spark, tables_dir).select("user_id"))
+    return risk_spread(pairs, review.device_rings(pairs), stored(flagged.distinct(), "flagged"))
+
+
+def brushed_item_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of every item and day, and the part that brushing accounts made."""
+    clean = stored(clean_events(risk_log(spark, tables_dir)), "clean")
+    return review.brushed_items(clean, burst_users(clean))
+
+
+def account_visits(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Every account's events, split into visits."""
+    return visits_of(clean_events(risk_log(spark, tables_dir)), gap_seconds)
+
+
+def address_reach(spark: SparkSession, tables_dir: str, days: int = 7, root: str | None = None) -> DataFrame:
+    """Accounts behind each address over the last ``days`` days of each day,
+    from stored daily sketches."""
+    root = root or work_folder(spark, "address_reach")
+    write_days(address_sketches(risk_log(spark, tables_dir)), f"{root}/address_accounts", rebalance=True)
+    return reach_of(read_layer(spark, f"{root}/address_accounts", SKETCH_SCHEMA), days)
 
 
 def ring_alert_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -540,14 +585,29 @@ def live_alert_reconciliation(spark: SparkSession, tables_dir: str, root: str |
 def traffic_reconciliation(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Events per type as the live counters and as the landed files have them."""
     root = root or work_folder(spark, "traffic_reconciliation")
-    live = stream_type_counts(spark, tables_dir, f"{root}/live")
-    landed = parse_json_lines(stream_landing_job(spark, tables_dir, f"{root}/landed"), "line")
-    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-    count = next(c for c in live.columns if c != "event_type")
-    both = live.select("event_type", F.col(count).alias("live"), none.alias("landed")).union(landed.select("event_type", none, one))
-    return both.groupBy("event_type").agg(F.sum("live").alias("live_count"), F.sum("landed").alias("landed_count"))
+    for query in follow_traffic(_records(spark, tables_dir), root, f"{root}/progress", AVAILABLE_NOW):
+        query.awaitTermination()
+    return read_reconciliation(spark, root)
 
 
+def takeover_payment_alerts(spark: SparkSession, tables_dir: str, root: str | None = None, max_seconds: int = 300) -> DataFrame:
+    """Payments from another address than a login shortly before, found while
+    the log arrives."""
+    root = root or work_folder(spark, "takeover_payment_alerts")
+    log = log_stream(spark, table_path(tables_dir, "risk_log"))
+    store_takeovers(log, f"{root}/alerts", f"{root}/checkpoint", AVAILABLE_NOW, max_seconds).awaitTermination()
+    return read_takeovers(spark, f"{root}/alerts")
+
+
+def dormant_account_alerts(spark: SparkSession, tables_dir: str, root: str | None = None, quiet_days: int = 14) -> DataFrame:
+    """Accounts that became active again after ``quiet_days`` without a record."""
+    root = root or work_folder(spark, "dormant_account_alerts")
+    store_activity(_records(spark, tables_dir), f"{root}/activity", f"{root}/checkpoint", AVAILABLE_NOW, quiet_days).awaitTermination()
+    return read_wakeups(spark, f"{root}/activity", quiet_days)
+
+
+# ---- DuckDB references of the jobs, over views named after the tables --------
+
 LATEST_DAY_SQL = "(SELECT max(dt) FROM risk_log)"
 NOMINAL_RUN_TIME_SQL = "(SELECT CAST(CAST(max(dt) AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) FROM risk_log)"
 

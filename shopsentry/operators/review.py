@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from shopsentry.functions.times import event_epoch
 from shopsentry.operators.components import connected_components
+from shopsentry.operators.joins import with_groups
 from shopsentry.schemas import BURST_LABEL, LOCATION_LABEL
 from shopsentry.session import stored
 from shopsentry.sources.raw import line_events, names_user
 
 UNNAMED_DEVICES = ("", "unknown")
+SALE_TYPES = ("get_coupon", "submit_order", "pay")
 
 
 def location_change_pairs(clean: DataFrame, max_seconds: int = 300) -> DataFrame:
@@ -80,15 +82,19 @@ def account_history(alerts: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def device_rings(uses: DataFrame) -> DataFrame:
+def device_pairs(uses: DataFrame) -> DataFrame:
+    """Distinct ``user_id, device_id`` of the rows that name both."""
+    known = F.col("user_id").isNotNull() & (F.col("user_id") != "") & F.col("device_id").isNotNull()
+    return uses.where(known & ~F.col("device_id").isin(*UNNAMED_DEVICES)).select("user_id", "device_id").distinct()
+
+
+def device_rings(pairs: DataFrame) -> DataFrame:
     """Accounts tied together by shared devices, over any number of steps.
 
-    ``uses`` holds ``user_id, device_id``. Accounts and devices are the nodes
-    of one graph, so a device shared by many accounts costs one link for each
-    of them and not one for each pair.
+    ``pairs`` come from :func:`device_pairs`. Accounts and devices are the
+    nodes of one graph, so a device shared by many accounts costs one link for
+    each of them and not one for each pair.
     """
-    known = F.col("user_id").isNotNull() & (F.col("user_id") != "") & F.col("device_id").isNotNull()
-    pairs = stored(uses.where(known & ~F.col("device_id").isin(*UNNAMED_DEVICES)).select("user_id", "device_id").distinct(), "uses")
     nodes = connected_components(pairs.select(F.concat(F.lit("u"), "user_id").alias("a"), F.concat(F.lit("d"), "device_id").alias("b")))
     user = F.startswith("node", F.lit("u"))
     name = F.expr("substring(node, 2)")
@@ -96,7 +102,8 @@ def device_rings(uses: DataFrame) -> DataFrame:
         F.min(F.when(user, name)).alias("ring_id"), F.count(F.when(user, 1)).alias("accounts"), F.count(F.when(~user, 1)).alias("devices")
     )
     members = nodes.where(user).select("root", name.alias("user_id"))
-    return members.join(rings.where("accounts > 1"), "root").select("user_id", "ring_id", "accounts", "devices")
+    rings = stored(rings.where("accounts > 1"), "rings")
+    return with_groups(members, rings, ["root"], "accounts").select("user_id", "ring_id", "accounts", "devices")
 
 
 def ring_alert_days(rings: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -123,3 +130,36 @@ def landed_file_audit(lines: DataFrame) -> DataFrame:
         F.sum(F.col("n") * F.col("rejected")).alias("rejected_lines"),
         F.sum(F.col("n") - 1).alias("repeated_lines"),
     )
+
+
+def brushed_items(clean: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Claims, orders and payments of each item and day, and how many of them
+    came from accounts that ``flagged`` (``dt, user_id``) has for that day.
+    """
+    number = lambda kind, name: F.count(F.when(F.col("event_type") == kind, 1)).alias(name)
+    names = ["claims", "orders", "payments"]
+    counts = [number(*pair) for pair in zip(SALE_TYPES, names)]
+    own = stored(clean.where(F.col("event_type").isin(*SALE_TYPES)).groupBy("dt", "user_id", "item_id").agg(*counts), "sales")
+    accounts = own.groupBy("dt", "user_id").agg(F.count("*").alias("items"))
+    brushing = stored(accounts.join(flagged.select("dt", "user_id").distinct(), ["dt", "user_id"], "left_semi"), "brushing")
+    zeros = [F.lit(0).cast("long")] * 3
+    total = own.select("dt", "item_id", *names, *(z.alias(f"flagged_{n}") for z, n in zip(zeros, names)))
+    both = total.union(with_groups(own, brushing, ["dt", "user_id"], "items").select("dt", "item_id", *zeros, *names))
+    return both.groupBy("dt", "item_id").agg(*(F.sum(c).alias(c) for c in total.columns[2:]))
+
+
+def ring_coupons(claims: DataFrame, rings: DataFrame) -> DataFrame:
+    """Coupons that at least two accounts of a ring claimed.
+
+    ``claims`` holds ``user_id, event_time, item_id``, repeats included. They
+    are counted for each account first, so a busy one is a row a coupon.
+    """
+    once = claims.where(F.col("item_id") != "").select("user_id", "event_time", "item_id").distinct()
+    counted = once.groupBy("user_id", "item_id").agg(F.count("*").alias("n"))
+    return (
+        counted.join(rings, "user_id")
+        .groupBy("ring_id", "item_id")
+        .agg(F.count("*").alias("by"), F.sum("n").alias("claims"), F.max("accounts").alias("ring_accounts"))
+        .where("by > 1")
+        .select("ring_id", "item_id", F.col("by").alias("accounts"), "claims", "ring_accounts")
+    )

@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from shopsentry.session import path_exists
 
 FOLD_EVERY = 100
+#: Folder of a compacted store; no micro-batch writes or reuses it.
+COMPACTED = -1
 
 
 def _stored(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
@@ -79,13 +81,15 @@ def compact_store(
 
     The folded rows go to ``into`` under the newest batch id of ``target``,
     so the streaming query can switch to ``into`` and keep its checkpoint:
-    its next batches carry higher ids and win as before. Returns that id.
+    its next batches carry higher ids and win as before. They lie in a folder
+    of their own, so a replayed batch replaces none of them. Returns that id.
     ``target`` is left as it is.
     """
     latest_batch = _stored(spark, target, schema).agg(F.max("batch_id")).first()[0]
     if latest_batch is None:
         raise ValueError(f"{target} holds no batches")
-    write_batch(read_latest(spark, target, schema, keys, value), latest_batch, into)
+    latest = read_latest(spark, target, schema, keys, value).withColumn("batch_id", F.lit(latest_batch).cast("long"))
+    latest.write.mode("overwrite").parquet(f"{into}/slot={COMPACTED}")
     return int(latest_batch)
 
 

@@ -11,6 +11,7 @@ prunes every other day's folder.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,15 @@ from pyspark.sql import types as T
 from shopsentry.session import full_path, listed_days, observed, path_exists, sql_string, validate_day
 
 
+@dataclass(frozen=True)
+class StoredLayer:
+    """A table in ``dt=<day>`` folders under ``root``."""
+
+    name: str
+    root: str
+    schema: T.StructType
+
+
 def write_day(df: DataFrame, root: str, dt: str) -> None:
     """Replace day ``dt`` of the layer at ``root`` with the rows of ``df``
     whose ``dt`` is that day; no rows leaves the day empty.
@@ -30,10 +40,10 @@ def write_day(df: DataFrame, root: str, dt: str) -> None:
     rows = df.where(F.col("dt") == F.lit(dt))
     write_days(rows.observe(written, F.count(F.lit(1)).alias("rows")), root)
     if not observed(written).get("rows"):
-        _clear_days(df, root, [dt])
+        clear_days(df, root, [dt])
 
 
-def _clear_days(df: DataFrame, root: str, days: Iterable[str]) -> None:
+def clear_days(df: DataFrame, root: str, days: Iterable[str]) -> None:
     """Leave ``days`` empty; days that were never written need no work."""
     held = set(listed_days(df.sparkSession, root))
     for day in sorted(held.intersection(days)):
@@ -83,7 +93,7 @@ def replace_days(
     derived = derive(source)
     write_days(derived.observe(output_obs, F.collect_set("dt").alias("days")), root, rebalance)
     covered = set(days) if days is not None else _observed_days(source_obs)
-    _clear_days(derived, root, covered - _observed_days(output_obs))
+    clear_days(derived, root, covered - _observed_days(output_obs))
     return covered
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsentry.schemas import RECORD_SCHEMA
+from shopsentry.schemas import LOG_SCHEMA, RECORD_SCHEMA
 from shopsentry.session import is_file
 
 
@@ -48,6 +48,11 @@ def file_records(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(_stream_path(spark, path))
 
 
+def log_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The landed event log as a stream of its Parquet files, oldest first."""
+    return spark.readStream.schema(LOG_SCHEMA).parquet(_stream_path(spark, path))
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The same records as a batch DataFrame."""
     return spark.read.schema(RECORD_SCHEMA).parquet(path)

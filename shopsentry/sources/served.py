@@ -4,7 +4,9 @@ Alerts are exported with the detection time as text. The table lives either
 in a relational database reached over JDBC, or as Parquet partitioned by
 ``dt`` on shared storage; both go through Spark's own writers. An export
 first materializes the rows it will append (a reliable checkpoint), then
-appends them in one write, and any failure raises. The skip-existing export
+appends them in one write, and any failure raises and leaves the table as it
+was: Parquet files appear when the write is complete, and a database gets all
+rows in one transaction. The skip-existing export
 reads only the days it exports, which the ``dt`` filter prunes or pushes
 down to the database.
 """
@@ -22,6 +24,8 @@ from shopsentry.schemas import DASHBOARD_LIMIT, SERVED_SCHEMA
 from shopsentry.session import ensure_checkpoint_dir, path_exists, validate_day
 
 ALERT_KEY = ("dt", "user_id", "risk_type")
+#: Rows that one database transaction may append.
+TRANSACTION_ROWS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -98,15 +102,24 @@ def export_view(alerts: DataFrame) -> DataFrame:
     )
 
 
+def one_transaction(rows: DataFrame, limit: int = TRANSACTION_ROWS) -> DataFrame:
+    """``rows`` in a single partition: Spark opens a connection for each and
+    commits at its end. Alerts are few, but their number is checked first."""
+    n = rows.count()
+    if n > limit:
+        raise ValueError(f"{n} rows are too many for one transaction of {limit}; export fewer days at a time")
+    return rows.coalesce(1)
+
+
 def append_served(rows: DataFrame, served: ServedTable) -> None:
-    """Append served rows; raises on any failure."""
+    """Append served rows, all or none; raises on any failure."""
     rows = rows.select(*[f.name for f in SERVED_SCHEMA.fields])
     if served.path is not None:
         rows.write.mode("append").partitionBy("dt").parquet(served.path)
     else:
         # A new table gets the database's unbounded text type, unless the
         # caller's properties name others in createTableColumnTypes.
-        rows.write.jdbc(served.jdbc_url, served.jdbc_table, mode="append", properties=dict(served.properties))
+        one_transaction(rows).write.jdbc(served.jdbc_url, served.jdbc_table, mode="append", properties=dict(served.properties))
 
 
 def export_alerts(

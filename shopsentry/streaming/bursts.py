@@ -16,6 +16,7 @@ from shopsentry.functions.decode import utf8_text
 from shopsentry.functions.times import event_epoch
 from shopsentry.sources.counters import read_latest, write_batch
 from shopsentry.sources.raw import parse_json_lines
+from shopsentry.streaming.monitor import start_stream
 
 LIVE_ALERT_SCHEMA = T.StructType(
     [T.StructField("user_id", T.StringType()), T.StructField("burst_start", T.TimestampType()), T.StructField("events", T.LongType())]
@@ -40,13 +41,8 @@ def store_live_alerts(
 ) -> StreamingQuery:
     """Publish new and grown alerts of each micro-batch to ``target``. Progress
     and state live in ``checkpoint``; a restarted query goes on from there."""
-    writer = (
-        burst_starts(records, n, max_seconds)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, target))
-    )
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    alerts = burst_starts(records, n, max_seconds)
+    return start_stream(alerts, lambda batch, batch_id: write_batch(batch, batch_id, target), checkpoint, trigger, store=target)
 
 
 def read_live_alerts(spark: SparkSession, target: str) -> DataFrame:

@@ -68,7 +68,7 @@ def test_device_rings_and_their_alert_days(spark):
     uses = [(f"u{draw.randint(0, 60)}", f"d{draw.randint(0, 70)}") for _ in range(70)]
     uses += [(f"chain{i}", f"link{i + k}") for i in range(40) for k in (0, 1)]
     ignored = [("u1", "unknown"), ("chain1", "unknown"), ("u2", ""), ("chain2", ""), ("", "d1"), (None, "d1"), ("u3", None)]
-    rings = review.device_rings(spark.createDataFrame(uses * 2 + ignored, "user_id string, device_id string"))
+    rings = review.device_rings(review.device_pairs(spark.createDataFrame(uses * 2 + ignored, "user_id string, device_id string")))
     group = components([("u" + u, "d" + d) for u, d in uses])
     members = defaultdict(lambda: (set(), set()))
     for node, root in group.items():
