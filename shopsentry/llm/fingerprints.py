@@ -4,8 +4,9 @@ Every shingle of five words is hashed once; the top bits choose one of
 ``BINS`` bins, and each bin keeps its smallest hash. An empty bin borrows from
 a bin picked by a hash of its own number, tried again until one is filled, so
 every pair of documents borrows alike (optimal densification). Four bits of
-each bin are stored. They agree by chance in one of sixteen bins, and the
-likeness of two fingerprints corrects for that.
+each bin are stored, taken after the bin's own number is mixed in, so that bins
+with the same borrowed hash differ. They agree by chance in one of sixteen
+bins, and the likeness of two fingerprints corrects for that.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from shopsentry.llm.text_columns import add_text_columns
 SHINGLE = 5
 BINS = 512
 BITS = 4
+#: Bytes of text in a range of documents that one task compares.
+RANGE_BYTES = 64 << 20
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -57,7 +60,7 @@ def bin_codes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
         found = filled[row, source]
         table[row[found], column[found]] = table[row[found], source[found]]
         row, column = row[~found], column[~found]
-    return (mix(table) & np.uint64((1 << BITS) - 1)).astype(np.uint8), full
+    return (mix(table ^ mix(np.arange(1, BINS + 1, dtype=np.uint64))) & np.uint64((1 << BITS) - 1)).astype(np.uint8), full
 
 
 def likeness(a: np.ndarray, b: np.ndarray, a_full: np.ndarray, b_full: np.ndarray) -> np.ndarray:
@@ -98,12 +101,13 @@ def compare_with_next(docs: DataFrame, id: str = "doc_id", text: str = "text", p
     the edited text and to the next document. NULL texts count as empty; NULL
     ids come last.
 
-    The texts move once, into ranges of ids. The first document of a range is
+    Ids are whole numbers. The texts move once, into ranges of ids. The first document of a range is
     also sent to the range before it, whose last document needs it.
     """
     value = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     rows = docs.select(F.col(f"`{id}`").alias("id"), value.alias("text"))
-    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = parts or max(docs.sparkSession.sparkContext.defaultParallelism, size // RANGE_BYTES + 1)
     points = [k / parts for k in range(1, parts)] or [0.5]
     cuts = sorted(set(rows.agg(F.percentile_approx("id", points, 10_000)).first()[0] or []))
     # Parts count downwards in id, so that they follow one another in order.
@@ -117,7 +121,7 @@ def compare_with_next(docs: DataFrame, id: str = "doc_id", text: str = "text", p
     also = F.when(F.col("id").eqNullSafe(listed(head_of, "bigint")), listed(before, "int"))
     guest = F.when(also.isNotNull(), F.array(F.struct(also.alias("to"), F.lit(True).alias("guest")))).otherwise(F.array())
     sent = ranged.select("id", "text", F.explode(F.concat(F.array(F.struct(F.col("part").alias("to"), F.lit(False).alias("guest"))), guest)).alias("p"))
-    ordered = sent.select("p.to", "p.guest", "id", "text").repartition(len(heads) or 1, "to").sortWithinPartitions(
+    ordered = sent.select("p.to", "p.guest", "id", "text").repartitionById(len(cuts) + 2, F.col("to")).sortWithinPartitions(
         "to", "guest", F.desc_nulls_last("id"), F.xxhash64("text")
     )
 
