@@ -3,10 +3,12 @@
 Three patterns find assigned passwords, access keys and hexadecimal keys. A
 battery of randomness tests adds other tokens. The characters of a token infer
 its encoding; then a chi-squared test compares their counts with a uniform
-alphabet, a runs test looks at changes between the lower and upper half of
-the alphabet, and the serial correlation at neighbouring characters. The null
-hypothesis is ordinary text, whose chi-squared statistic grows with length, so
-a short token needs to look more uniform than a long one. Over all tokens of
+alphabet, runs tests look at changes between the lower and upper half of the
+alphabet and between digits and other characters, and the serial correlation at
+neighbouring characters. The null hypothesis is ordinary text, whose
+chi-squared statistic grows with length and in which digits stand together. So
+a short token needs to look more uniform than a long one, or to change more
+often; both pieces of evidence are combined. Over all tokens of
 the table the Benjamini-Hochberg procedure keeps the expected share of
 ordinary text among the reported tokens below ``FALSE_SHARE``.
 
@@ -18,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsentry.llm.text_columns import whole_row
 from shopsentry.session import stored
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -28,6 +31,8 @@ KINDS = ("assign", "access", "hex", "random")
 FALSE_SHARE = 0.05
 #: Probability that two characters of ordinary text are equal.
 TEXT_REPEAT = 0.065
+#: Changes between digits and other characters for each character of ordinary text.
+TEXT_CHANGES = 0.05
 _BINS_PER_DECADE = 20
 
 #: Encodings by the characters that a token may have, tightest first.
@@ -70,7 +75,8 @@ def _ordinary(token: Column) -> Column:
     alphabet = F.lit(ENCODINGS[-1][1])
     for pattern, letters in reversed(ENCODINGS[:-1]):
         alphabet = F.when(token.rlike(pattern), letters).otherwise(alphabet)
-    described = F.struct(F.split(token, "").alias("chars"), F.length(token).cast("double").alias("n"), alphabet.alias("abc"))
+    changes = F.regexp_count(token, F.lit("(?<=[0-9])[^0-9]|(?<=[^0-9])[0-9]"))
+    described = F.struct(F.split(token, "").alias("chars"), F.length(token).cast("double").alias("n"), alphabet.alias("abc"), changes.alias("changes"))
 
     def tests(t: Column) -> Column:
         size = F.length(t["abc"]).cast("double")
@@ -84,6 +90,7 @@ def _ordinary(token: Column) -> Column:
                 lambda total, c: total + F.pow(F.size(F.filter(t["chars"], lambda x: x == c)), F.lit(2.0)),
             ).alias("squares"),
             F.transform(values, lambda v: v - (size + 1) / 2).alias("values"),
+            t["changes"].alias("changes"),
         )
 
     def judge(t: Column) -> Column:
@@ -100,7 +107,13 @@ def _ordinary(token: Column) -> Column:
         uniform = size * t["squares"] / n - n
         excess = n * (F.greatest(F.lit(TEXT_REPEAT), 2 / size) * size - 1)
         z = (uniform - (size - 1) - excess) / F.sqrt(2 * (size - 1) + 4 * excess)
-        return F.when((F.abs(runs) < 3.3) & (F.abs(serial) < 3.3), _normal(z)).otherwise(1.0)
+        expected, found = TEXT_CHANGES * n, F.greatest(t["changes"].cast("double"), F.lit(1e-9))
+        # Chernoff's bound on as many changes in ordinary text, then Fisher's
+        # method for two tests.
+        changing = F.when(found > expected, F.exp(found - expected - found * F.log(found / expected))).otherwise(1.0)
+        both = F.greatest(_normal(z) * changing, F.lit(1e-300))
+        ordinary = F.least(F.lit(1.0), 2 * F.least(_normal(z), both * (1 - F.log(both))))
+        return F.when((F.abs(runs) < 3.3) & (F.abs(serial) < 3.3), ordinary).otherwise(1.0)
 
     return F.get(F.transform(F.transform(F.array(described), tests), judge), F.lit(0))
 
@@ -134,7 +147,8 @@ def findings(text: Column) -> Column:
 def random_limit(found: DataFrame, column: str = "findings") -> float:
     """Largest ``ordinary`` at which a token is still reported, by the
     Benjamini-Hochberg procedure on probabilities rounded up to a twentieth of
-    a decade; -1 if none is. The driver gets one count for each such step.
+    a decade; -1 if none is. A token between the last reported one and the
+    limit would have been reported too. The driver gets one count for each step.
     """
     tokens = found.select(F.explode(column).alias("s")).where("s.kind = 3")
     step = F.least(F.floor(-F.log10(F.greatest("s.ordinary", F.lit(1e-300))) * _BINS_PER_DECADE), F.lit(300 * _BINS_PER_DECADE))
@@ -143,7 +157,7 @@ def random_limit(found: DataFrame, column: str = "findings") -> float:
     for step, n in counts:
         so_far += n
         if 10 ** (-step / _BINS_PER_DECADE) <= FALSE_SHARE * so_far / total:
-            limit = 10 ** (-step / _BINS_PER_DECADE)
+            limit = FALSE_SHARE * so_far / total
     return limit
 
 
@@ -161,8 +175,9 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") ->
     """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping
     secrets get one mask. Texts without a secret, and NULL, stay as they are.
     """
-    value = F.col(f"`{text}`")
-    limit = random_limit(stored(docs.select(findings(value).alias("findings")).where(F.size("findings") > 0), "secrets"))
+    searched = stored(docs.select(whole_row(docs), findings(F.col(f"`{text}`")).alias("findings")), "secrets")
+    limit = random_limit(searched)
+    value = F.col("row").getField(text)
     keep = lambda s: s["ordinary"] <= limit if limit >= 0 else s["kind"] < 3
     zero = F.struct(F.lit(0).alias("end"), F.lit("").alias("out"))
 
@@ -172,9 +187,10 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") ->
         return F.struct(F.greatest(state["end"], s["end"]).alias("end"), out.alias("out"))
 
     finish = lambda state: F.concat(state["out"], F.substr(value, state["end"] + 1))
-    secrets = F.filter(findings(value), keep)
-    clean = F.when(value.isNull(), None).otherwise(F.aggregate(secrets, zero, add, finish))
-    return docs.withColumn(text, clean)
+    secrets = F.filter("findings", keep)
+    clean = F.when(F.size(secrets) == 0, value).otherwise(F.aggregate(secrets, zero, add, finish))
+    others = [F.col("row").getField(c).alias(c) if c != text else clean.alias(text) for c in docs.columns]
+    return searched.select(*others)
 
 
 def joined(spans: Column) -> Column:
