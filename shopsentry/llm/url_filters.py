@@ -16,8 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsentry.session import stored
+
 PERIOD_SECONDS = 30 * 86_400
 FOREVER = "9999-12-31 00:00:00"
+#: Lists of up to this many entries are sent to every task.
+SMALL_LISTS = 1_000_000
 
 
 def _host_and_steps(url: Column) -> tuple[Column, Column]:
@@ -66,7 +70,8 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
 def filter_captures(captures: DataFrame, changes: DataFrame, url: str = "url", time: str = "fetched_at") -> DataFrame:
     """``captures`` with ``lists``, the sorted names of the lists that covered
-    the URL at its time; empty if none did, also for a NULL URL or time.
+    the URL at its time; empty if none did, also for a NULL URL or time. A
+    column named ``lists`` is replaced.
     """
     seconds = lambda c: F.unix_seconds(c.cast("timestamp"))
     period = lambda c: F.floor(seconds(c) / PERIOD_SECONDS)
@@ -75,7 +80,10 @@ def filter_captures(captures: DataFrame, changes: DataFrame, url: str = "url", t
 
     # An interval without an end is cut only up to the last capture.
     last = F.lit(page.agg(F.max("t")).first()[0]).cast("timestamp")
-    intervals = validity_intervals(changes).where(F.col("valid_from") <= last)
+    intervals = stored(validity_intervals(changes).where(F.col("valid_from") <= last), "intervals")
+    entries = intervals.select("entry").distinct()
+    if entries.count() <= SMALL_LISTS:  # what is on no list then stays where it is
+        asked = asked.join(F.broadcast(entries), "entry", "left_semi")
     periods = F.sequence(period(F.col("valid_from")), period(F.least("valid_until", last)))
     pieces = intervals.withColumn("period", F.explode(periods))
     active = (F.col("t") >= F.col("valid_from")) & (F.col("t") < F.col("valid_until"))
