@@ -4,6 +4,10 @@ Every stage takes ``(spark, docs, tables_dir)`` and returns what it keeps of
 ``docs``, with the same columns; the last returns the packed pieces. ``run``
 writes each result as Parquet and reads it again for the next stage, so a lost
 executor never sets the pipeline back by more than one stage.
+
+A NULL or empty text has no language, so its document goes in the first stage.
+Repeated rows are near duplicates, of which one stays. Further columns travel
+along unchanged, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
