@@ -27,8 +27,10 @@ from shopsentry.llm.text_columns import add_text_columns
 SHINGLE = 5
 BINS = 512
 BITS = 4
-#: Bytes of text in a range of documents that one task compares.
-RANGE_BYTES = 64 << 20
+#: Bytes of text in a range of documents that one task compares; ranges are
+#: larger where there would be more than ``MOST_RANGES``.
+RANGE_BYTES = 16 << 20
+MOST_RANGES = 50_000
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -107,9 +109,9 @@ def compare_with_next(docs: DataFrame, id: str = "doc_id", text: str = "text", p
     value = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     rows = docs.select(F.col(f"`{id}`").alias("id"), value.alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = parts or max(docs.sparkSession.sparkContext.defaultParallelism, size // RANGE_BYTES + 1)
+    parts = parts or min(size // RANGE_BYTES + 1, MOST_RANGES)
     points = [k / parts for k in range(1, parts)] or [0.5]
-    cuts = sorted(set(rows.agg(F.percentile_approx("id", points, 10_000)).first()[0] or []))
+    cuts = sorted(set(rows.agg(F.percentile_approx("id", points, max(10_000, 20 * parts))).first()[0] or []))
     # Parts count downwards in id, so that they follow one another in order.
     part = F.when(F.col("id").isNull(), F.lit(len(cuts) + 1)).otherwise(F.lit(len(cuts)) - range_of(F.col("id"), cuts))
     ranged = rows.withColumn("part", part)
