@@ -78,19 +78,19 @@ def character_tables() -> tuple[np.ndarray, np.ndarray]:
     return kind, lower
 
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (_BASE, _INVERSE):
-        power = np.full(size, base, np.uint64)
-        power[0] = 1
-        out.append(np.multiply.accumulate(power))
-    return out[0], out[1]
+_powers: list[np.ndarray] = []
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, at least ``n`` of each."""
-    return _powers(1 << max(n, 1 << 16).bit_length())
+    """Powers of the hash base and of its inverse, at least ``n`` of each.
+    One table is kept for all lengths; it grows with the longest.
+    """
+    if not _powers or len(_powers[0]) < n:
+        factors = np.empty((2, 1 << max(n, 1 << 16).bit_length()), np.uint64)
+        factors.T[:] = _BASE, _INVERSE
+        factors[:, 0] = 1
+        _powers[:] = np.multiply.accumulate(factors, axis=1)
+    return _powers[0], _powers[1]
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ size, goes to every task, and the documents are read where they lie.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,8 @@ EDIT_RATE = 0.08
 WINDOW = 96
 STEP = 16
 ITEM_BLOCK_BYTES = 4_000_000
+#: Bytes of text searched at a time. The search needs about 70 times as much memory.
+TEXT_BLOCK_BYTES = 250_000
 _COST = 1 << 32
 
 
@@ -190,13 +192,19 @@ def _align(item: np.ndarray, text: np.ndarray, row: int, end: int, low: int, wid
     return cost, max(row, start + low), min(end, len(item) + at + low)
 
 
+def _matches(texts: pa.Array, index: ItemIndex, q: int) -> np.ndarray:
+    """``(row, item, start, end, edits)`` of an array of texts, by row."""
+    blocks = text_blocks(texts, TEXT_BLOCK_BYTES)
+    found = [(row + r, *more) for row, _, data, bounds in blocks for r, *more in index.matches(data, bounds, q)]
+    return np.array(found, np.int64).reshape(-1, 5)
+
+
 def mark_matches(docs: DataFrame, index: ItemIndex, text: str = "text", keep_text: bool = True, q: int = Q) -> DataFrame:
     """``docs`` with ``matches``, an array of ``(item, start, end, edits)``."""
     kind = "array<struct<item:bigint,start:bigint,end:bigint,edits:bigint>>"
 
     def matches(texts: pa.Array) -> list[pa.Array]:
-        found = [(row + r, *more) for row, _, data, bounds in text_blocks(texts) for r, *more in index.matches(data, bounds, q)]
-        table = np.array(found, np.int64).reshape(-1, 5)
+        table = _matches(texts, index, q)
         offsets = np.searchsorted(table[:, 0], np.arange(len(texts) + 1)).astype(np.int32)
         values = pa.StructArray.from_arrays([pa.array(table[:, k]) for k in range(1, 5)], ["item", "start", "end", "edits"])
         return [pa.ListArray.from_arrays(pa.array(offsets), values)]
@@ -242,8 +250,21 @@ def benchmark_matches(
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item or a window of one."""
+    """``docs`` without the rows that hold a benchmark item or a window of one.
+    All columns stay as they are; ``text`` must be a string column.
+    """
+    place = docs.columns.index(text)
+
+    def keeping(index: ItemIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(batch.num_rows, bool)
+                clean[_matches(batch.column(0).field(place), index, Q)[:, 0]] = False
+                yield batch.filter(pa.array(clean))
+
+        return run
+
+    rows = docs.select(whole_row(docs))
     for index in item_indexes(items):
-        rows = docs.select(whole_row(docs), F.col(f"`{text}`").alias("text"))
-        docs = mark_matches(rows, index, keep_text=False).where(F.size("matches") == 0).select("row.*")
-    return docs
+        rows = rows.mapInArrow(keeping(index), rows.schema)
+    return rows.select("row.*")
