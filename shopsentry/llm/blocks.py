@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2_000_000
+#: Scans need up to about 70 times this much memory; larger blocks are no faster.
+BLOCK_BYTES = 250_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
