@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsentry.llm.blocks import prefix_hash, stretch_hash, text_blocks
+from shopsentry.operators.joins import with_groups
 from shopsentry.session import stored
 
 LENGTH = 400
@@ -194,7 +195,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     key = ["anchor", "segment", "windows"]
     place = F.struct("id", "twin", "start")
     kinds = stored(table.groupBy(*key).agg(F.count("*").alias("n"), F.min(place).alias("first")), "kinds")
-    again = table.join(kinds.where("n > 1").select(*key, "first"), key)
+    again = with_groups(table, kinds.where("n > 1").select(*key, "first", "n"), key, "n")
     if keep_first:
         again = again.where(place != F.col("first"))
     whole = again.select("id", "twin", F.col("start").cast("bigint"), (F.col("start") + F.col("windows") + length - 1).cast("bigint").alias("end"))
