@@ -40,12 +40,14 @@ from shopsentry.operators.burst import burst_users
 from shopsentry.operators.location import location_alerts
 from shopsentry.operators.profile import approx_user_profile as approx_profile
 from shopsentry.operators.profile import user_profile
+from shopsentry.operators.purchases import unseen_purchases as unseen_purchases_of
 from shopsentry.operators.rates import event_rate as rate_by_minute
-from shopsentry.operators.reach import SKETCH_SCHEMA, address_sketches
+from shopsentry.operators.reach import SKETCH_SCHEMA, address_sketches, real_day
 from shopsentry.operators.reach import address_reach as reach_of
 from shopsentry.operators.risk import risk_spread
 from shopsentry.operators.visits import account_visits as visits_of
 from shopsentry.plans.backfill import clean_backfill, combined_blacklist, run_backfill
+from shopsentry.plans.block_periods import store_periods
 from shopsentry.plans.catch_up import catch_up, layer_rows
 from shopsentry.plans.daily import Warehouse, run_daily, run_daily_from_landing
 from shopsentry.plans.reconciliation import follow_traffic, read_reconciliation
@@ -524,6 +526,30 @@ def account_visits(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800
     return visits_of(clean_events(risk_log(spark, tables_dir)), gap_seconds)
 
 
+def unseen_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that claim a coupon, order and pay without viewing a product."""
+    return unseen_purchases_of(clean_events(risk_log(spark, tables_dir)))
+
+
+def account_block_periods(spark: SparkSession, tables_dir: str, root: str | None = None, block_days: int = 7) -> DataFrame:
+    """From when until when every flagged account was blocked: the periods of
+    the alerts served earlier, brought up to date with those of the log."""
+    root = root or work_folder(spark, "account_block_periods")
+    served, log = served_history(spark, tables_dir), risk_log(spark, tables_dir)
+    last_day = latest_day(log)
+    day = real_day("dt")
+    before = served.where(day < F.lit(last_day).cast("date")).agg(F.max("dt")).first()[0]
+    if before is not None:
+        store_periods(spark, f"{root}/block_periods", served.where(F.col("dt") <= before), before, block_days)
+        served = served.where(F.col("dt") > before)
+    columns = ["user_id", "dt", "risk_type"]
+    alerts = combined_blacklist(clean_events(log)).select(*columns).union(served.select(*columns))
+    periods = store_periods(spark, f"{root}/block_periods", alerts, last_day, block_days)
+    return periods.select(
+        "user_id", "blocked_from", "blocked_until", F.size("alert_days").cast("long").alias("alert_days"), F.array_join("risk_types", ",").alias("risk_types")
+    )
+
+
 def address_reach(spark: SparkSession, tables_dir: str, days: int = 7, root: str | None = None) -> DataFrame:
     """Accounts behind each address over the last ``days`` days of each day,
     from stored daily sketches."""

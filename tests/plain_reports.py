@@ -115,3 +115,41 @@ def wakeups(records, quiet_days=14):
         times = sorted(times)
         found |= {(user, a, b) for a, b in zip(times, times[1:]) if b - a >= timedelta(days=quiet_days)}
     return found
+
+
+def block_periods(alerts, block_days=7):
+    """Every blocked day of every account, cut where a day is free."""
+    days, kinds = defaultdict(set), defaultdict(set)
+    for user, dt, kind in alerts:
+        days[user].add(date.fromisoformat(dt))
+        kinds[user, date.fromisoformat(dt)].add(kind)
+    found = []
+    for user, own in days.items():
+        blocked = sorted({day + timedelta(k) for day in own for k in range(block_days)})
+        starts = [day for day in blocked if day - timedelta(1) not in blocked]
+        for start in starts:
+            end = next(day for day in blocked if day >= start and day + timedelta(1) not in blocked)
+            inside = [day for day in own if start <= day <= end]
+            names = sorted(set().union(*(kinds[user, day] for day in inside)) - {None})
+            found.append((user, start, end, len(inside), ",".join(names)))
+    return found
+
+
+def unseen_purchases(clean):
+    order = ["view_product", "get_coupon", "submit_order", "pay"]
+    events = defaultdict(set)
+    for r in clean:
+        if moment(r.event_time) and r.event_type in order:
+            events[r.user_id].add((moment(r.event_time), order.index(r.event_type)))
+    found = []
+    for user, own in events.items():
+        done, paid = 0, []
+        for at, kind in sorted(own):
+            if kind == 0:
+                done = 0
+            elif kind == done + 1:
+                done = kind % 3
+                paid += [at] if kind == 3 else []
+        if paid:
+            found.append((user, len(paid), paid[0], paid[-1]))
+    return found

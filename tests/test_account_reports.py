@@ -11,7 +11,10 @@ from shopsentry import jobs
 from shopsentry.operators import joins, reach, review, risk
 from shopsentry.operators.burst import burst_users
 from shopsentry.operators.clean import clean_events
+from shopsentry.operators.purchases import unseen_purchases
 from shopsentry.operators.visits import account_visits
+from shopsentry.plans.backfill import combined_blacklist
+from shopsentry.plans.block_periods import store_periods
 from shopsentry.schemas import RECORD_SCHEMA
 from shopsentry.sources.messages import log_stream
 from shopsentry.streaming.dormant import read_wakeups, store_activity
@@ -61,6 +64,44 @@ def test_visits_run_on_over_days_and_end_at_the_gap(spark):
     assert len(found) == 3 and norm(found) == norm(plain.visits(made.collect()))
 
 
+def test_unseen_purchases(spark, tables, clean):
+    found = jobs.unseen_purchases(spark, tables).collect()
+    assert found and norm(found) == norm(plain.unseen_purchases(clean.collect()))
+
+
+def test_unseen_purchases_run_on_over_hours(spark):
+    start, draw = datetime(2026, 1, 4, 20), random.Random(12)
+    kinds = ["view_product", "get_coupon", "get_coupon", "submit_order", "submit_order", "pay", "pay", "login"]
+    rows = [event(f"u{draw.randint(0, 30)}", str(start + timedelta(seconds=draw.choice([1, 600]) * draw.randint(0, 200))), f"i{i}", etype=draw.choice(kinds)) for i in range(2000)]
+    rows += [event("slow", str(start + timedelta(hours=30 * i)), "x", etype=kind) for i, kind in enumerate(["get_coupon", "submit_order", "login", "pay"])]
+    rows += [event("", None, "x"), event("", "2026-01-04 24:00:00", "x"), event("quick", str(start), "x"), event("quick", str(start), "x", etype="submit_order"), event("quick", str(start), "x", etype="get_coupon")]
+    made = log_df(spark, rows)
+    found = unseen_purchases(made).collect()
+    assert {"slow", "quick"} <= {r.user_id for r in found} and norm(found) == norm(plain.unseen_purchases(made.collect()))
+
+
+def test_block_periods(spark, tables, clean):
+    columns = ["user_id", "dt", "risk_type"]
+    alerts = jobs.served_history(spark, tables).select(*columns).union(combined_blacklist(clean).select(*columns)).collect()
+    found = jobs.account_block_periods(spark, tables).collect()
+    assert norm(found) == norm(plain.block_periods(alerts))
+
+
+def test_block_periods_grow_day_by_day(spark, tmp_root):
+    draw, start = random.Random(13), datetime(2026, 1, 1)
+    alerts = [(draw.choice("abcdef"), str((start + timedelta(days=draw.randint(0, 60))).date()), draw.choice(["r", "s", None])) for _ in range(60)]
+    frame = lambda rows: spark.createDataFrame(rows, "user_id string, dt string, risk_type string")
+    runs = [alerts[:25], alerts[20:40] + [(None, "2026-01-01", "r"), ("a", "2026-02-30", "r")], [], alerts[40:]]  # late and repeated alerts
+    said = lambda rows: norm((r.user_id, r.blocked_from, r.blocked_until, len(r.alert_days), ",".join(r.risk_types)) for r in rows)
+    store = lambda day, rows: store_periods(spark, f"{tmp_root}/periods", frame(rows), f"2026-03-0{day}", 3).collect()
+    for day, rows in enumerate(runs, 1):
+        found = store(day, rows)
+    assert said(found) == norm(plain.block_periods(alerts, 3))
+    assert said(store(4, alerts[40:50])) == norm(plain.block_periods(alerts[:50], 3))  # a corrected run withdraws alerts
+    with pytest.raises(ValueError):
+        store_periods(spark, f"{tmp_root}/periods", frame([]), "2026-03-05", 0)
+
+
 def test_address_reach_reads_stored_days(spark, tables, log):
     found = {(r.dt, r.ip_address): r.accounts for r in jobs.address_reach(spark, tables).collect()}
     assert found == plain.address_reach(log)
