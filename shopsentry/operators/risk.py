@@ -43,7 +43,8 @@ def _settled(ring: pd.DataFrame) -> pd.DataFrame:
 def _settled_apart(pairs: DataFrame) -> DataFrame:
     """The same for rings of any size, with two aggregations a round."""
     missing, risks = 1.0, stored(pairs.select("user_id", F.col("flagged").cast("double").alias("risk")).distinct(), "risks")
-    while missing > SHORTFALL * (risks.agg(F.min("risk")).first()[0] or 1.0):
+    # A least risk of 0 means that some accounts have not been reached yet.
+    while missing > SHORTFALL * risks.agg(F.min("risk")).first()[0]:
         known = pairs.join(risks, "user_id")
         value = known.groupBy("device_id").agg(F.avg("risk").alias("value"), F.count("*").alias("size"))
         spread = with_groups(pairs, stored(value, "values"), ["device_id"], "size")
