@@ -34,11 +34,12 @@ def erase_accounts(spark: SparkSession, layers: list[StoredLayer], accounts: Dat
     folder for this warehouse's erasures; give the same one to every run.
     """
     names = stored(accounts.select(account_name("user_id").alias("name")).where("name is not null").distinct(), "erasure-request")
-    if names.count() <= SMALL_REQUEST:
+    small = names.count() <= SMALL_REQUEST
+    if small:
         names = F.broadcast(names)
     report = spark.createDataFrame([], REPORT_SCHEMA)
     for layer in layers:
-        report = report.union(_erase(spark, layer, names, f"{journal}/{layer.name}"))
+        report = report.union(_erase(spark, layer, names, f"{journal}/{layer.name}", regroup=not small))
     return report
 
 
@@ -46,7 +47,12 @@ def _read(spark: SparkSession, layer: StoredLayer, path: str | None = None) -> D
     return spark.read.schema(layer.schema).parquet(path or layer.root)
 
 
-def _erase(spark: SparkSession, layer: StoredLayer, names: DataFrame, journal: str) -> DataFrame:
+def _erase(spark: SparkSession, layer: StoredLayer, names: DataFrame, journal: str, regroup: bool) -> DataFrame:
+    """Erase ``names`` from one layer. ``regroup`` shuffles the rows by day
+    before they go back: a shuffled join with a large request leaves a piece
+    of every day in every task. Otherwise the journal's files are as well
+    grouped as the layer's were, and are copied as they are.
+    """
     if path_exists(spark, f"{journal}/_SUCCESS"):
         lost = set(listed_days(spark, journal)) - set(listed_days(spark, layer.root))
         if lost:
@@ -62,7 +68,7 @@ def _erase(spark: SparkSession, layer: StoredLayer, names: DataFrame, journal: s
         rows = _read(spark, layer).where(F.col("dt").isin(days)).withColumn("name", name)
         # A row without a user belongs to no account and stays.
         rows.join(names, "name", "left_anti").select(*layer.schema.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dt").parquet(journal)
-        write_days(_read(spark, layer, journal), layer.root, rebalance=True)
+        write_days(_read(spark, layer, journal), layer.root, rebalance=regroup)
         clear_days(_read(spark, layer, journal), layer.root, [dt for dt in days if held[dt][0] == held[dt][1]])
         # Done: an old journal must not bring back days that expire later.
         names.limit(0).write.mode("overwrite").parquet(journal)

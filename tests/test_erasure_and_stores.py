@@ -68,6 +68,23 @@ def test_erasure_leaves_what_a_rebuild_would_give(spark, tmp_root, monkeypatch):
     assert after == {layer.name: rows_of(spark, layer) for layer in layers}
 
 
+@pytest.mark.parametrize("limit", [erasure.SMALL_REQUEST, 0])
+def test_only_a_large_request_shuffles_the_kept_rows_again(spark, tmp_root, monkeypatch, limit):
+    layer = StoredLayer("raw", f"{tmp_root}/raw", LOG_SCHEMA)
+    write_days(log_df(spark, [event(u, f"{dt} 10:00:00", "i", dt) for u in ("gone", "stays") for dt in DAYS]), layer.root)
+    shuffled = []
+
+    def watched(rows, root, rebalance=False):
+        shuffled.append(rebalance)
+        write_days(rows, root, rebalance)
+
+    monkeypatch.setattr(erasure, "write_days", watched)
+    monkeypatch.setattr(erasure, "SMALL_REQUEST", limit)
+    report = erase_accounts(spark, [layer], spark.createDataFrame([("gone",)], "user_id string"), f"{tmp_root}/erasures")
+    assert norm(report.collect()) == [("raw", dt, 1, 1) for dt in DAYS]
+    assert shuffled == [limit == 0]
+
+
 @pytest.mark.parametrize("last", [1, 4])
 def test_replay_after_compaction_keeps_every_counter(spark, tmp_root, last):
     batch = lambda *rows: spark.createDataFrame(rows, COUNTER_SCHEMA)
