@@ -72,7 +72,7 @@ def test_repeated_passages(spark, tables, texts):
             if at[text[i : i + length]] > 1:
                 gone[i : i + length] = b"\1" * length
         kept = bytes(b for b, g in zip(text, gone) if not g)
-        assert found[id] == (len(text), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())
+        assert found[id] == (len(text), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace"))
     assert sum(r[1] > 0 for r in found.values()) > 6
 
 
